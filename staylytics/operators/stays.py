@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from staylytics.functions.text import norm_kind
 
-# Stand-in for an unknown issue time when choosing the latest invoice (null ranks lowest).
-_EARLIEST = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _earliest():
+    """Stand-in for an unknown issue time when choosing the latest invoice (null ranks lowest)."""
+    return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def stay_details(assignments: DataFrame, booking_lines: DataFrame, bookings: DataFrame, customers: DataFrame,
@@ -38,7 +41,7 @@ JOIN room_types t ON t.room_type_id = r.room_type_id
 
 def _latest_invoice(df: DataFrame, key: str) -> DataFrame:
     """Per ``key``: the invoice with the latest issue time (unknown lowest), then highest id."""
-    pick = F.max(F.struct(F.coalesce(F.col("issued_at"), _EARLIEST).alias("t"), F.col("invoice_id").alias("i")))
+    pick = F.max(F.struct(F.coalesce(F.col("issued_at"), _earliest()).alias("t"), F.col("invoice_id").alias("i")))
     return df.groupBy(key).agg(pick.getField("i").alias("invoice_id"))
 
 
