@@ -91,3 +91,27 @@ def role_access(roles: DataFrame) -> DataFrame:
     return roles.where(F.col("role").isNotNull()).select(
         "user_name", "role", F.posexplode(F.try_element_at(menus, F.col("role"))).alias("position", "feature")
     ).select("user_name", "role", (F.col("position") + 1).cast("int").alias("position"), "feature")
+
+
+# Application page on which each desk command is submitted.
+COMMAND_FEATURES = {
+    "create_customer": "Khách hàng",
+    "create_booking": "Tạo đặt phòng",
+    "assign_room": "Phân phòng",
+    "cancel_booking": "Huỷ đặt phòng",
+    "check_in": "Check-in / Check-out",
+    "check_out": "Check-in / Check-out",
+    "create_invoice": "Lập hóa đơn",
+    "post_room_charge": "Lập hóa đơn",
+    "post_service_usage": "Thêm dịch vụ",
+    "record_payment": "Thanh toán",
+}
+
+
+def denied_requests(requests: DataFrame, access: DataFrame) -> DataFrame:
+    """Distinct requests whose user's primary role does not open the command's page."""
+    pages = F.create_map(*[F.lit(x) for pair in COMMAND_FEATURES.items() for x in pair])
+    req = requests.dropDuplicates(["request_id"]).select(
+        "request_id", "user_name", "command", F.try_element_at(pages, F.col("command")).alias("feature"))
+    return req.join(access.select("user_name", "feature"), ["user_name", "feature"], "left_anti").select(
+        "request_id", "user_name", "command", F.lit("permission_denied").alias("reason"))
