@@ -197,3 +197,15 @@ FROM j
 """
 
 ROOM_LISTING_SQL = "WITH rooms_in AS (SELECT * FROM rooms) " + ROOM_LISTING_BODY_SQL.replace("WITH d AS", ", d AS", 1)
+
+
+def _room_search_sql() -> str:
+    from staylytics.operators.availability import AVAILABLE_ROOMS_SQL
+    hits = " OR ".join(f"COALESCE(regexp_matches({t}, 'available'), false)" for t in (
+        "CAST(room_id AS VARCHAR)", "lower(room_code)", "CAST(floor AS VARCHAR)", "lower(status)"))
+    return (f"WITH rooms_in AS (SELECT * FROM rooms WHERE room_id IN "
+            f"(SELECT room_id FROM ({AVAILABLE_ROOMS_SQL}) WHERE {hits})) "
+            + ROOM_LISTING_BODY_SQL.replace("WITH d AS", ", d AS", 1))
+
+
+ROOM_SEARCH_SQL = _room_search_sql()
