@@ -111,7 +111,7 @@ COMMAND_FEATURES = {
 def denied_requests(requests: DataFrame, access: DataFrame) -> DataFrame:
     """Distinct requests whose user's primary role does not open the command's page."""
     pages = F.create_map(*[F.lit(x) for pair in COMMAND_FEATURES.items() for x in pair])
-    req = requests.dropDuplicates(["request_id"]).select(
+    req = requests.select("request_id", "user_name", "command").distinct().select(
         "request_id", "user_name", "command", F.try_element_at(pages, F.col("command")).alias("feature"))
     return req.join(access.select("user_name", "feature"), ["user_name", "feature"], "left_anti").select(
         "request_id", "user_name", "command", F.lit("permission_denied").alias("reason"))

@@ -28,7 +28,8 @@ def audit_trail(requests: DataFrame) -> DataFrame:
     """One audit row per distinct request: id, time, user, target table, action and detail."""
     table = F.try_element_at(
         F.create_map(*[F.lit(x) for pair in COMMAND_TABLES.items() for x in pair]), F.col("command"))
-    return requests.dropDuplicates(["request_id"]).select(
+    rows = requests.select("request_id", "requested_at", "user_name", "command", "payload").distinct()
+    return rows.select(
         F.col("request_id").alias("audit_id"),
         F.col("requested_at").alias("logged_at"),
         "user_name",

@@ -41,17 +41,19 @@ def newest_invoice_order() -> list[Column]:
 def distinct_lines(invoice_lines: DataFrame, columns: list[str]) -> DataFrame:
     """Invoice lines with redelivered copies removed, hash-partitioned by invoice_id.
 
-    Copies agree on (invoice_id, line_no).  Partitioning by invoice_id once lets the copy
-    removal and any per-invoice aggregate run in the same stage, with one shuffle.
+    Redelivered copies are identical rows (they agree on (invoice_id, line_no)), so a
+    ``distinct`` over the needed columns removes them with a buffer-free hash aggregate.
+    Partitioning by invoice_id once lets the copy removal and any per-invoice aggregate run in
+    the same stage, with one shuffle.
     """
     cols = list(dict.fromkeys(["invoice_id", "line_no", *columns]))
-    return invoice_lines.select(*cols).repartition("invoice_id").dropDuplicates(["invoice_id", "line_no"])
+    return invoice_lines.select(*cols).repartition("invoice_id").distinct()
 
 
 def distinct_payments(payments: DataFrame, columns: list[str]) -> DataFrame:
     """Payments with redelivered copies removed, hash-partitioned by invoice_id."""
     cols = list(dict.fromkeys(["invoice_id", "payment_id", *columns]))
-    return payments.select(*cols).repartition("invoice_id").dropDuplicates(["invoice_id", "payment_id"])
+    return payments.select(*cols).repartition("invoice_id").distinct()
 
 
 def line_totals(invoice_lines: DataFrame, invoice_ids: DataFrame | None = None) -> DataFrame:
@@ -485,7 +487,7 @@ def room_charge_gaps(assignments: DataFrame, booking_lines: DataFrame, bookings:
     posted = (
         invoice_lines.select("invoice_id", "line_no", "assignment_id", "kind", "amount")
         .where(norm_kind(F.col("kind")) == "room")
-        .dropDuplicates(["invoice_id", "line_no"])
+        .distinct()
         .groupBy("assignment_id")
         .agg(F.sum(F.coalesce(F.col("amount"), F.lit(0))).alias("_posted"))
     )

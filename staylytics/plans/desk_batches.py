@@ -119,7 +119,7 @@ def apply_desk_requests(spark: SparkSession, base_dir: str, out_dir: str | None
     out = (out_dir or new_run_dir(spark, "apply_desk_requests")).rstrip("/")
     req_path = f"{out}/requests"
     if _read_or_none(spark, req_path, SCHEMAS["requests"]) is None:
-        staged = HotelTables(spark, base_dir).requests.dropDuplicates(["request_id"])
+        staged = HotelTables(spark, base_dir).requests.distinct()
         write_batches(staged, req_path)
     requests = spark.read.schema(SCHEMAS["requests"]).parquet(req_path)
     batch_ids = sorted(r["batch_id"] for r in requests.select("batch_id").distinct().collect())

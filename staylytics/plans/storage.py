@@ -32,7 +32,7 @@ def load_hotel_tables(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def request_batches(requests: DataFrame) -> DataFrame:
     """Distinct requests in the batch-table shape."""
-    return distinct_requests(requests).select(*BATCH_COLUMNS)
+    return distinct_requests(requests, columns=BATCH_COLUMNS)
 
 
 BATCH_SCHEMA = T.StructType([SCHEMAS["requests"][c] for c in BATCH_COLUMNS])

@@ -37,7 +37,7 @@ class RequestIntakeSink:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["request_id"]).select(*STORED_COLUMNS)
+        fresh = batch.select(*STORED_COLUMNS).distinct()
         stored = self._stored(spark)
         if stored is not None:
             days = fresh.select("batch_id").distinct()
