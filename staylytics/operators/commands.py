@@ -28,6 +28,7 @@ from staylytics.functions.parsing import is_blank, parse_datetime
 from staylytics.functions.text import norm_kind, norm_status
 from staylytics.operators.intake import command_fields, with_booking_code
 from staylytics.operators.ordering import small
+from staylytics.operators.scheduling import greedy_room_schedule
 from staylytics.operators.stays import stay_invoices
 
 MONEY = "decimal(18,2)"
@@ -163,27 +164,6 @@ def booking_rows(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
 ASSIGN_OUTPUT = ["request_id", "line_id", "room_id", "outcome", "reason", "assignment_id"]
 
 
-def fold_room_requests(candidates: DataFrame) -> DataFrame:
-    """Greedy per-room acceptance: requests in (arrival, request_id) order are accepted when they
-    arrive on or after the latest departure accepted so far for the room.
-
-    Acceptance depends on earlier acceptances, so each room's requests of the batch are folded
-    in order with ``aggregate`` over a sorted array (JVM-side; one room's requests of one batch
-    per group).  Returns the accepted request ids.
-    """
-    per_room = candidates.groupBy("room_id").agg(
-        F.array_sort(F.collect_list(F.struct("arrival", "request_id", "departure"))).alias("reqs"))
-    init = F.struct(F.lit(None).cast("date").alias("last"), F.array().cast("array<bigint>").alias("ok"))
-
-    def step(acc, r):
-        take = acc["last"].isNull() | (r["arrival"] >= acc["last"])
-        return F.when(take, F.struct(r["departure"].alias("last"),
-                                     F.array_append(acc["ok"], r["request_id"]).alias("ok"))).otherwise(acc)
-
-    folded = per_room.select(F.aggregate("reqs", init, step).getField("ok").alias("ok"))
-    return folded.select(F.explode("ok").alias("request_id")).withColumn("_fold_ok", F.lit(True))
-
-
 def assign_rooms(requests: DataFrame, booking_lines: DataFrame, bookings: DataFrame, rooms: DataFrame,
                  assignments: DataFrame, stays: DataFrame) -> DataFrame:
     """Room assignments: line, room, booking state, type and conflicts checked; a conflict-free
@@ -220,8 +200,8 @@ def assign_rooms(requests: DataFrame, booking_lines: DataFrame, bookings: DataFr
     out = out.join(clash, "request_id", "left").withColumn(
         "reason", F.when(F.col("reason").isNull() & F.col("_clash").isNotNull(), "overlap_existing")
         .otherwise(F.col("reason")))
-    folded = fold_room_requests(out.where(F.col("reason").isNull()).select("request_id", "room_id", "arrival",
-                                                                           "departure"))
+    folded = greedy_room_schedule(out.where(F.col("reason").isNull()).select(
+        "request_id", "room_id", "arrival", "departure")).withColumn("_fold_ok", F.lit(True))
     out = out.join(folded, "request_id", "left").withColumn(
         "reason", F.when(F.col("reason").isNull() & F.col("_fold_ok").isNull(), "overlap_batch")
         .otherwise(F.col("reason")))

@@ -158,3 +158,25 @@ def test_request_stream_counts_each_request_once_across_restart(spark, scratch):
     q = start_request_intake_stream(spark, src, out, ckpt, max_files_per_trigger=1, file_glob="requests-*.parquet")
     q.awaitTermination()
     assert_same(RequestIntakeSink(out).counts(spark).toPandas(), duckdb_over(base).execute(REQUEST_COUNTS_SQL).df())
+
+
+def _greedy(rows):
+    accepted, last = set(), {}
+    for rid, room, arr, dep in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        if room not in last or arr >= last[room]:
+            accepted.add(rid)
+            last[room] = dep
+    return accepted
+
+
+def test_room_schedule_matches_sequential_greedy(spark):
+    from staylytics.operators.scheduling import greedy_room_schedule
+    rnd = random.Random(21)
+    rows = []
+    for rid in range(1, 1500):
+        room = 1 if rnd.random() < 0.4 else rnd.randint(2, 30)  # room 1 is a hot key
+        arr = dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 400))
+        rows.append((rid, room, arr, arr + dt.timedelta(days=rnd.choice([1, 1, 2, 3, 7, 45]))))
+    df = spark.createDataFrame(rows, "request_id bigint, room_id bigint, arrival date, departure date")
+    got = {r["request_id"] for r in greedy_room_schedule(df, bucket_days=16).collect()}
+    assert got == _greedy(rows)
