@@ -571,3 +571,37 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY total_paid DESC, completed_stays D
       FROM pc JOIN customers c ON c.customer_id = pc.customer_id)
 SELECT * FROM r WHERE rank <= 10
 """
+
+
+# ---------------------------------------------------------------- receivables aging
+
+AGING_BUCKETS = [("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("over 90", 91, None)]
+
+
+def receivables_aging(summary: DataFrame, as_of: date) -> DataFrame:
+    """Open balances (balance above 0) by days since issue as of ``as_of``.
+
+    Buckets: 0-30, 31-60, 61-90 and over 90 days; invoices issued after ``as_of`` are
+    'not yet due' and undated ones 'undated'.  One row per bucket that holds an invoice.
+    """
+    age = F.datediff(F.lit(as_of), F.to_date("issued_at"))
+    bucket = F.when(F.col("issued_at").isNull(), "undated").when(age < 0, "not yet due")
+    for name, lo, hi in AGING_BUCKETS:
+        bucket = bucket.when(age <= hi, name) if hi is not None else bucket.otherwise(name)
+    return (
+        summary.where(F.col("balance") > 0)
+        .groupBy(bucket.alias("bucket"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("invoices"), _money(F.sum("balance")).alias("balance"))
+    )
+
+
+RECEIVABLES_AGING_SQL = _over_summary("""
+SELECT CASE WHEN issued_at IS NULL THEN 'undated'
+            WHEN DATE '2025-01-01' - CAST(issued_at AS DATE) < 0 THEN 'not yet due'
+            WHEN DATE '2025-01-01' - CAST(issued_at AS DATE) <= 30 THEN '0-30'
+            WHEN DATE '2025-01-01' - CAST(issued_at AS DATE) <= 60 THEN '31-60'
+            WHEN DATE '2025-01-01' - CAST(issued_at AS DATE) <= 90 THEN '61-90'
+            ELSE 'over 90' END AS bucket,
+       CAST(COUNT(*) AS BIGINT) AS invoices, CAST(SUM(balance) AS DECIMAL(18,2)) AS balance
+FROM invoice_summary WHERE balance > 0 GROUP BY 1
+""")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,3 +119,11 @@ def loyal_customers(spark: SparkSession, base_dir: str, top_n: int = LOYALTY_TOP
     t = HotelTables(spark, base_dir)
     return billing.loyal_customers(t.customers, t.bookings, t.booking_lines, t.assignments, t.invoices,
                                    t.payments, top_n)
+
+
+AGING_AS_OF = date(2025, 1, 1)
+
+
+def receivables_aging(spark: SparkSession, base_dir: str, as_of: date = AGING_AS_OF) -> DataFrame:
+    """Open balances by days since issue."""
+    return billing.receivables_aging(_summary(HotelTables(spark, base_dir)), as_of)

@@ -122,3 +122,13 @@ def checkout_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each stay's invoice and whether check-out is allowed."""
     t = HotelTables(spark, base_dir)
     return stays.checkout_eligibility(t.assignments, t.booking_lines, t.invoices, t.invoice_lines, t.payments)
+
+
+OCCUPANCY_YEAR = (date(2024, 1, 1), date(2024, 12, 1))
+
+
+def occupancy_by_month(spark: SparkSession, base_dir: str, first_month: date = OCCUPANCY_YEAR[0],
+                       last_month: date = OCCUPANCY_YEAR[1]) -> DataFrame:
+    """Occupied room-nights and occupancy per month and room type."""
+    t = HotelTables(spark, base_dir)
+    return availability.occupancy_by_month(t.rooms, _stays(t), first_month, last_month)
