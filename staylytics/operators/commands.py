@@ -27,8 +27,9 @@ from staylytics.functions.defaults import DEFAULT_NATIONALITY, default_capacity,
 from staylytics.functions.parsing import is_blank, parse_datetime
 from staylytics.functions.text import norm_kind, norm_status
 from staylytics.operators.intake import command_fields, with_booking_code
-from staylytics.operators.ordering import small
+from staylytics.operators.ordering import KeyScope, small
 from staylytics.operators.scheduling import greedy_room_schedule
+from staylytics.session import shared_dir
 from staylytics.operators.stays import stay_invoices
 
 MONEY = "decimal(18,2)"
@@ -107,12 +108,14 @@ def create_bookings(requests: DataFrame, customers: DataFrame, room_types: DataF
                     booking_lines: DataFrame) -> DataFrame:
     """New bookings with their single line: customer, dates, type, guests and code checked."""
     req = with_booking_code(command_fields(requests, "create_booking", BOOKING_FIELDS))
+    scope = KeyScope(req)
     types = small(room_types.select("room_type_id", F.col("max_guests").alias("_g"), F.col("list_price").alias("_p"),
                                     F.lit(True).alias("_type_known")))
-    known_codes = bookings.select(F.trim(F.col("booking_code")).alias("booking_code")).distinct() \
-        .withColumn("_code_taken", F.lit(True))
+    known_codes = scope.restrict(bookings.select(F.trim(F.col("booking_code")).alias("booking_code")),
+                                 "booking_code").distinct().withColumn("_code_taken", F.lit(True))
     j = (
-        req.join(_exists(customers, "customer_id", "_customer_known"), "customer_id", "left")
+        req.join(_exists(scope.restrict(customers, "customer_id"), "customer_id", "_customer_known"), "customer_id",
+                 "left")
         .join(types, "room_type_id", "left")
         .join(known_codes, "booking_code", "left")
     )
@@ -169,13 +172,15 @@ def assign_rooms(requests: DataFrame, booking_lines: DataFrame, bookings: DataFr
     """Room assignments: line, room, booking state, type and conflicts checked; a conflict-free
     subset per room accepted.  ``stays`` are the current blocking stays."""
     req = command_fields(requests, "assign_room", ["line_id", "room_id"])
-    lines = booking_lines.select("line_id", "booking_id", F.col("room_type_id").alias("_line_type")) \
-        .withColumn("_line_known", F.lit(True))
-    books = bookings.select("booking_id", F.col("status").alias("_bstatus"), "arrival", "departure")
+    scope = KeyScope(req)
+    lines = scope.restrict(booking_lines, "line_id").select(
+        "line_id", "booking_id", F.col("room_type_id").alias("_line_type")).withColumn("_line_known", F.lit(True))
+    books = scope.restrict(bookings, "booking_id", source=lines).select(
+        "booking_id", F.col("status").alias("_bstatus"), "arrival", "departure")
     room_types = small(rooms.select("room_id", F.col("room_type_id").alias("_room_type"),
                                     F.lit(True).alias("_room_known")))
-    held = assignments.where(norm_status(F.col("status")) != "released").select("line_id").distinct() \
-        .withColumn("_held", F.lit(True))
+    held = scope.restrict(assignments, "line_id").where(norm_status(F.col("status")) != "released") \
+        .select("line_id").distinct().withColumn("_held", F.lit(True))
     j = (
         req.join(lines, "line_id", "left").join(books, "booking_id", "left")
         .join(room_types, "room_id", "left").join(held, "line_id", "left")
@@ -192,7 +197,8 @@ def assign_rooms(requests: DataFrame, booking_lines: DataFrame, bookings: DataFr
     out = mark_duplicates(j.withColumn("reason", first_failure(checks)), "line_id")
     out = out.withColumn("reason", F.when(F.col("reason") == "duplicate", "duplicate_line").otherwise(F.col("reason")))
     # overlap with existing blocking stays of the same room (room_id stays an equi key)
-    s = stays.select(F.col("room_id").alias("_sr"), F.col("start").alias("_ss"), F.col("end").alias("_se"))
+    s = scope.restrict(stays, "room_id").select(
+        F.col("room_id").alias("_sr"), F.col("start").alias("_ss"), F.col("end").alias("_se"))
     passing = out.where(F.col("reason").isNull()).select("request_id", "room_id", "arrival", "departure")
     clash = passing.join(
         s, (passing["room_id"] == s["_sr"]) & (s["_ss"] < passing["departure"]) & (passing["arrival"] < s["_se"]),
@@ -200,6 +206,9 @@ def assign_rooms(requests: DataFrame, booking_lines: DataFrame, bookings: DataFr
     out = out.join(clash, "request_id", "left").withColumn(
         "reason", F.when(F.col("reason").isNull() & F.col("_clash").isNotNull(), "overlap_existing")
         .otherwise(F.col("reason")))
+    # the checked requests feed both the per-room schedule and the result: evaluate them once
+    shared_dir(out.sparkSession)
+    out = out.select("request_id", "line_id", "room_id", "arrival", "departure", "reason").checkpoint(eager=True)
     folded = greedy_room_schedule(out.where(F.col("reason").isNull()).select(
         "request_id", "room_id", "arrival", "departure")).withColumn("_fold_ok", F.lit(True))
     out = out.join(folded, "request_id", "left").withColumn(
@@ -228,18 +237,22 @@ def cancel_bookings(requests: DataFrame, bookings: DataFrame, booking_lines: Dat
     req = command_fields(requests, "cancel_booking", ["booking_code", "booking_id", "reason"]) \
         .withColumnRenamed("booking_id", "_by_id").withColumnRenamed("reason", "cancel_reason") \
         .withColumn("_code", F.trim(F.col("booking_code")))
-    codes = bookings.groupBy(F.trim(F.col("booking_code")).alias("_code")).agg(
-        F.count(F.lit(1)).alias("_matches"), F.min("booking_id").alias("_by_code"))
-    ids = bookings.select(F.col("booking_id").alias("_by_id")).withColumn("_id_known", F.lit(True))
+    scope = KeyScope(req)
+    coded = scope.restrict(bookings.select("booking_id", F.trim(F.col("booking_code")).alias("_code")), "_code")
+    codes = coded.groupBy("_code").agg(F.count(F.lit(1)).alias("_matches"), F.min("booking_id").alias("_by_code"))
+    ids = scope.restrict(bookings, "_by_id", "booking_id").select(F.col("booking_id").alias("_by_id")) \
+        .withColumn("_id_known", F.lit(True))
     use_code = F.col("_code").isNotNull()
     j = req.join(codes, "_code", "left").join(ids, "_by_id", "left")
     found = F.when(use_code, F.when(F.col("_matches") == 1, F.col("_by_code"))) \
         .otherwise(F.when(F.col("_id_known").isNotNull(), F.col("_by_id")))
     j = j.withColumn("booking_id", found)
-    status = bookings.select("booking_id", F.col("status").alias("_bstatus"))
+    status = scope.restrict(bookings, "booking_id", source=j).select("booking_id", F.col("status").alias("_bstatus"))
+    target_lines = scope.restrict(booking_lines, "booking_id", source=j).select("line_id", "booking_id")
     per_booking = (
-        assignments.select("line_id", F.col("status").alias("_astatus"))
-        .join(booking_lines.select("line_id", "booking_id"), "line_id", "inner")
+        scope.restrict(assignments, "line_id", source=target_lines, bounded=False)
+        .select("line_id", F.col("status").alias("_astatus"))
+        .join(target_lines, "line_id", "inner")
         .groupBy("booking_id").agg(
             F.max(norm_status(F.col("_astatus")).isin("checked_in", "checked_out")).alias("_started"),
             F.sum(F.when(norm_status(F.col("_astatus")) != "released", 1).otherwise(0)).alias("_live"))
@@ -294,7 +307,7 @@ CHECK_IN_OUTPUT = ["request_id", "assignment_id", "outcome", "reason", "checked_
 def check_in(requests: DataFrame, assignments: DataFrame) -> DataFrame:
     """Start stays that are still only assigned, stamping the actual check-in time."""
     req = command_fields(requests, "check_in", ["assignment_id", "at"])
-    cur = assignments.select("assignment_id", F.col("status").alias("_status"), F.lit(True).alias("_known"))
+    cur = KeyScope(req).restrict(assignments, "assignment_id").select("assignment_id", F.col("status").alias("_status"), F.lit(True).alias("_known"))
     j = req.join(cur, "assignment_id", "left")
     bad_time, stamp = _stamp(F.col("at_raw"), F.col("requested_at"))
     checks = [
@@ -314,12 +327,13 @@ def check_out(requests: DataFrame, assignments: DataFrame, booking_lines: DataFr
               invoice_lines: DataFrame, payments: DataFrame) -> DataFrame:
     """End checked-in stays whose invoice has any payment (amounts are not compared)."""
     req = command_fields(requests, "check_out", ["assignment_id", "at"])
-    cur = assignments.select("assignment_id", "line_id", F.col("status").alias("_status"),
-                             F.lit(True).alias("_known"))
-    targets = req.select("assignment_id").distinct().join(cur, "assignment_id", "inner")
-    with_inv = stay_invoices(targets.select("assignment_id", "line_id"), booking_lines, invoices, invoice_lines) \
-        .select("assignment_id", "invoice_id")
-    paid = payments.select("invoice_id").distinct().withColumn("_paid", F.lit(True))
+    scope = KeyScope(req)
+    cur = scope.restrict(assignments, "assignment_id").select(
+        "assignment_id", "line_id", F.col("status").alias("_status"), F.lit(True).alias("_known"))
+    with_inv = stay_invoices(cur.select("assignment_id", "line_id"), booking_lines, invoices, invoice_lines,
+                             narrow=scope.is_small).select("assignment_id", "invoice_id")
+    paid = scope.restrict(payments, "invoice_id", source=with_inv).select("invoice_id").distinct() \
+        .withColumn("_paid", F.lit(True))
     j = req.join(cur, "assignment_id", "left").join(with_inv, "assignment_id", "left").join(paid, "invoice_id", "left")
     bad_time, stamp = _stamp(F.col("at_raw"), F.col("requested_at"))
     checks = [
@@ -373,8 +387,9 @@ INVOICE_OUTPUT = ["request_id", "booking_id", "staff_id", "outcome", "reason", "
 def create_invoices(requests: DataFrame, bookings: DataFrame, invoices: DataFrame) -> DataFrame:
     """One invoice per existing, not yet invoiced booking."""
     req = command_fields(requests, "create_invoice", ["booking_id", "staff_id"])
-    j = req.join(_exists(bookings, "booking_id", "_known"), "booking_id", "left") \
-        .join(_exists(invoices, "booking_id", "_invoiced"), "booking_id", "left")
+    scope = KeyScope(req)
+    j = req.join(_exists(scope.restrict(bookings, "booking_id"), "booking_id", "_known"), "booking_id", "left") \
+        .join(_exists(scope.restrict(invoices, "booking_id"), "booking_id", "_invoiced"), "booking_id", "left")
     checks = [
         ("unknown_booking", F.col("_known").isNull()),
         ("already_invoiced", F.col("_invoiced").isNotNull()),
@@ -402,13 +417,17 @@ def post_room_charges(requests: DataFrame, invoices: DataFrame, invoice_lines: D
                       booking_lines: DataFrame, bookings: DataFrame, room_types: DataFrame) -> DataFrame:
     """Room charge for all nights of a stay, onto an invoice of the same booking, once per stay."""
     req = command_fields(requests, "post_room_charge", ["invoice_id", "assignment_id"])
-    inv = invoices.select("invoice_id", F.col("booking_id").alias("_inv_booking"), F.lit(True).alias("_inv_known"))
+    scope = KeyScope(req)
+    inv = scope.restrict(invoices, "invoice_id").select("invoice_id", F.col("booking_id").alias("_inv_booking"), F.lit(True).alias("_inv_known"))
     types = small(room_types.select("room_type_id", F.col("list_price").alias("_p")))
+    stay_rows = scope.restrict(assignments, "assignment_id").select(
+        "assignment_id", "line_id", F.lit(True).alias("_a_known"))
+    stay_lines = scope.restrict(booking_lines, "line_id", source=stay_rows).select(
+        "line_id", "booking_id", "room_type_id", "nightly_rate", "discount")
     stay = (
-        assignments.select("assignment_id", "line_id", F.lit(True).alias("_a_known"))
-        .join(booking_lines.select("line_id", "booking_id", "room_type_id", "nightly_rate", "discount"), "line_id",
-              "left")
-        .join(bookings.select("booking_id", "arrival", "departure"), "booking_id", "left")
+        stay_rows.join(stay_lines, "line_id", "left")
+        .join(scope.restrict(bookings, "booking_id", source=stay_lines).select("booking_id", "arrival", "departure"),
+              "booking_id", "left")
         .join(types, "room_type_id", "left")
         .select("assignment_id", "_a_known", F.col("booking_id").alias("_stay_booking"),
                 F.greatest(F.datediff("departure", "arrival"), F.lit(0)).alias("_nights"),
@@ -416,8 +435,8 @@ def post_room_charges(requests: DataFrame, invoices: DataFrame, invoice_lines: D
                            fallback_price()).alias("_rate"),
                 F.coalesce(F.col("discount"), F.lit(0)).alias("_discount"))
     )
-    charged = invoice_lines.where(norm_kind(F.col("kind")) == "room").select("assignment_id").distinct() \
-        .withColumn("_charged", F.lit(True))
+    charged = scope.restrict(invoice_lines, "assignment_id").where(norm_kind(F.col("kind")) == "room") \
+        .select("assignment_id").distinct().withColumn("_charged", F.lit(True))
     j = req.join(inv, "invoice_id", "left").join(stay, "assignment_id", "left").join(charged, "assignment_id", "left")
     checks = [
         ("unknown_invoice", F.col("_inv_known").isNull()),
@@ -460,9 +479,9 @@ def post_service_usage(requests: DataFrame, assignments: DataFrame, booking_line
     """Services used during a stay, posted to the stay's invoice at catalogue price."""
     req = command_fields(requests, "post_service_usage", ["assignment_id", "service_id", "quantity"]) \
         .withColumn("quantity", F.col("quantity").try_cast("int"))
-    cur = assignments.select("assignment_id", "line_id")
-    targets = req.select("assignment_id").distinct().join(cur, "assignment_id", "inner")
-    with_inv = stay_invoices(targets, booking_lines, invoices, invoice_lines).select(
+    scope = KeyScope(req)
+    targets = scope.restrict(assignments, "assignment_id").select("assignment_id", "line_id")
+    with_inv = stay_invoices(targets, booking_lines, invoices, invoice_lines, narrow=scope.is_small).select(
         "assignment_id", "invoice_id").withColumn("_known", F.lit(True))
     catalogue = small(services.select("service_id", F.col("list_price").alias("_price"),
                                       F.lit(True).alias("_svc_known")))
@@ -501,7 +520,9 @@ def record_payments(requests: DataFrame, invoices: DataFrame, payment_methods: D
                          ["invoice_id", "staff_id", "method_id", "amount", "tendered", "txn_code"])
     methods = small(payment_methods.select("method_id", "is_cash", "requires_txn_code",
                                            F.lit(True).alias("_m_known")))
-    j = req.join(_exists(invoices, "invoice_id", "_inv_known"), "invoice_id", "left").join(methods, "method_id", "left")
+    scope = KeyScope(req)
+    j = req.join(_exists(scope.restrict(invoices, "invoice_id"), "invoice_id", "_inv_known"), "invoice_id", "left") \
+        .join(methods, "method_id", "left")
     cash = F.coalesce(F.col("is_cash"), F.lit(False))
     checks = [
         ("unknown_invoice", F.col("_inv_known").isNull()),

@@ -59,3 +59,31 @@ def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+class KeyScope:
+    """Restricts large tables to the keys a (usually small) frame of requests names.
+
+    One size check of ``frame`` decides for all its keys: when it holds at most ``max_rows``
+    rows, every key set drawn from it is broadcast and a lookup becomes a broadcast semi join,
+    so the large table is only scanned and filtered, never shuffled.  Otherwise the semi joins
+    shuffle like any join.  Key sets drawn from rows found by unique keys (``bounded=True``)
+    inherit the bound.
+    """
+
+    def __init__(self, frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
+        self.frame = frame
+        self.is_small = frame.limit(max_rows + 1).count() <= max_rows
+
+    def keys(self, col: str, as_name: str | None = None, source: DataFrame | None = None,
+             bounded: bool = True) -> DataFrame:
+        name = as_name or col
+        src = self.frame if source is None else source
+        k = src.select(F.col(col).alias(name)).where(F.col(name).isNotNull()).distinct()
+        return F.broadcast(k) if (self.is_small and bounded) else k
+
+    def restrict(self, table: DataFrame, col: str, table_col: str | None = None, source: DataFrame | None = None,
+                 bounded: bool = True) -> DataFrame:
+        """Rows of ``table`` whose ``table_col`` is among the ``col`` values of the frame."""
+        tc = table_col or col
+        return table.join(self.keys(col, tc, source, bounded), tc, "left_semi")

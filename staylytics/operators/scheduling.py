@@ -76,17 +76,15 @@ def greedy_room_schedule(candidates: DataFrame, bucket_days: int = BUCKET_DAYS)
     """Accepted request ids (column ``request_id``) of the greedy per-room rule."""
     spark = candidates.sparkSession
     shared_dir(spark)
-    jump = successors(candidates, bucket_days).checkpoint(eager=True)
+    # evaluate the (possibly long) lineage of the candidates once
+    candidates = candidates.select("request_id", "room_id", "arrival", "departure").checkpoint(eager=True)
+    jump = successors(candidates, bucket_days).where(F.col("next_id").isNotNull()).checkpoint(eager=True)
     reached = candidates.groupBy("room_id").agg(
         F.min(F.struct("arrival", "request_id")).getField("request_id").alias("request_id")
     ).select("request_id").checkpoint(eager=True)
-    while True:
-        step = reached.join(jump, "request_id", "inner").where(F.col("next_id").isNotNull()) \
-            .select(F.col("next_id").alias("request_id"))
+    while not jump.isEmpty():
+        step = reached.join(jump, "request_id", "inner").select(F.col("next_id").alias("request_id"))
         reached = reached.unionByName(step).distinct().checkpoint(eager=True)
-        longer = jump.alias("a").join(jump.alias("b"), F.col("a.next_id") == F.col("b.request_id"), "left").select(
-            F.col("a.request_id").alias("request_id"), F.col("b.next_id").alias("next_id"))
-        jump = longer.where(F.col("next_id").isNotNull()).checkpoint(eager=True)
-        if jump.isEmpty():
-            break
+        jump = jump.alias("a").join(jump.alias("b"), F.col("a.next_id") == F.col("b.request_id"), "inner").select(
+            F.col("a.request_id").alias("request_id"), F.col("b.next_id").alias("next_id")).checkpoint(eager=True)
     return reached

@@ -45,22 +45,34 @@ def _latest_invoice(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(pick.getField("i").alias("invoice_id"))
 
 
+def _keys(df: DataFrame, col: str, broadcast: bool) -> DataFrame:
+    k = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return F.broadcast(k) if broadcast else k
+
+
 def stay_invoices(stays: DataFrame, booking_lines: DataFrame, invoices: DataFrame,
-                  invoice_lines: DataFrame) -> DataFrame:
+                  invoice_lines: DataFrame, narrow: bool = False) -> DataFrame:
     """The invoice of each stay: the latest invoice holding a room line for the assignment,
     else the latest invoice of the assignment's booking, else null.
 
-    ``stays`` needs ``assignment_id`` and ``line_id``; the result adds ``invoice_id``.
+    ``stays`` needs ``assignment_id`` and ``line_id``; the result adds ``invoice_id``.  With
+    ``narrow=True`` (``stays`` is a small, size-checked frame) only the lines, invoice lines and
+    invoices of those stays are looked up, through broadcast semi joins.
     """
+    lines = booking_lines.select("line_id", "booking_id")
+    room_lines = invoice_lines.where(norm_kind(F.col("kind")) == "room").select("assignment_id", "invoice_id")
     inv = invoices.select("invoice_id", "booking_id", "issued_at")
-    charged = (
-        invoice_lines.where(norm_kind(F.col("kind")) == "room").select("assignment_id", "invoice_id").distinct()
-        .join(inv.select("invoice_id", "issued_at"), "invoice_id", "inner")
-    )
+    inv_for_charge = inv_for_booking = inv
+    if narrow:
+        lines = lines.join(_keys(stays, "line_id", True), "line_id", "left_semi")
+        room_lines = room_lines.join(_keys(stays, "assignment_id", True), "assignment_id", "left_semi")
+        inv_for_charge = inv.join(_keys(room_lines, "invoice_id", False), "invoice_id", "left_semi")
+        inv_for_booking = inv.join(_keys(lines, "booking_id", True), "booking_id", "left_semi")
+    charged = room_lines.distinct().join(inv_for_charge.select("invoice_id", "issued_at"), "invoice_id", "inner")
     by_charge = _latest_invoice(charged, "assignment_id").withColumnRenamed("invoice_id", "_by_charge")
-    by_booking = _latest_invoice(inv, "booking_id").withColumnRenamed("invoice_id", "_by_booking")
+    by_booking = _latest_invoice(inv_for_booking, "booking_id").withColumnRenamed("invoice_id", "_by_booking")
     return (
-        stays.join(booking_lines.select("line_id", "booking_id"), "line_id", "left")
+        stays.join(lines, "line_id", "left")
         .join(by_charge, "assignment_id", "left")
         .join(by_booking, "booking_id", "left")
         .withColumn("invoice_id", F.coalesce(F.col("_by_charge"), F.col("_by_booking")))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylytics.operators.intake import distinct_requests
@@ -62,8 +61,3 @@ def json_roundtrip(spark: SparkSession, base_dir: str, path: str | None = None)
 
 
 JSON_ROUNDTRIP_SQL = "SELECT * FROM workflow_events"
-
-
-def stored_batch_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Row count per batch of a batch table."""
-    return spark.read.schema(BATCH_SCHEMA).parquet(target).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))

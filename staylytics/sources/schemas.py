@@ -58,17 +58,3 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", ID), ("batch_id", ID), ("requested_at", TS), ("user_name", T.StringType()),
         ("roles", T.ArrayType(T.StringType())), ("command", T.StringType()), ("payload", T.StringType())),
 }
-
-# Tables with a unique first column; the others may hold exact redelivered copies.
-KEYED_TABLES = (
-    "room_types", "services", "payment_methods", "customers", "rooms", "bookings", "booking_lines",
-    "assignments", "invoices",
-)
-
-# Identity of a row in the tables that may carry exact copies: rows equal on these are copies.
-COPY_KEYS: dict[str, tuple[str, ...]] = {
-    "invoice_lines": ("invoice_id", "line_no"),
-    "payments": ("payment_id",),
-    "workflow_events": ("event_id",),
-    "requests": ("request_id",),
-}

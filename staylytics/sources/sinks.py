@@ -9,7 +9,6 @@ output committer (files appear only when the job commits).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_MARKER = "_COMMITTED"
@@ -66,9 +65,3 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """Read JSON lines under an explicit schema (no inference)."""
     return (spark.read.schema(schema).option("encoding", "UTF-8").option("mode", "FAILFAST")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path))
-
-
-def tag(df: DataFrame, **cols: str) -> DataFrame:
-    for name, value in cols.items():
-        df = df.withColumn(name, F.lit(value))
-    return df

@@ -26,20 +26,23 @@ from pyspark.sql.streaming import StreamingQuery
 from staylytics.operators.workflow import apply_checkout_cut, latest_per_step, status_from_state
 from staylytics.sources.schemas import SCHEMAS
 
-STATUS_BUCKETS = 64
+# Hash buckets of workflow_id in the sink tables.  A micro-batch rewrites only the buckets its
+# changed workflows fall in, so more buckets mean smaller rewrites for small micro-batches.
+STATUS_BUCKETS = 512
 LATEST_COLUMNS = ["workflow_id", "step", "ts", "event_id", "booking_id", "assignment_id", "invoice_id", "payload"]
 
 
-def _bucket(col: str = "workflow_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATUS_BUCKETS)).cast("int")
+def _bucket(buckets: int, col: str = "workflow_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 class WorkflowStatusSink:
     """``foreachBatch`` sink maintaining the ``latest`` and ``status`` tables under ``out_dir``."""
 
-    def __init__(self, out_dir: str):
+    def __init__(self, out_dir: str, buckets: int = STATUS_BUCKETS):
         self.latest_path = f"{out_dir}/latest"
         self.status_path = f"{out_dir}/status"
+        self.buckets = buckets
 
     def _read(self, spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         try:
@@ -49,7 +52,7 @@ class WorkflowStatusSink:
 
     def __call__(self, changed: DataFrame, epoch_id: int) -> None:
         spark = changed.sparkSession
-        changed = changed.withColumn("bucket", _bucket())
+        changed = changed.withColumn("bucket", _bucket(self.buckets))
         buckets = changed.select("bucket").distinct()
         latest_schema = ("workflow_id bigint, step string, ts timestamp_ntz, event_id bigint, booking_id bigint, "
                          "assignment_id bigint, invoice_id bigint, payload string, bucket int")
@@ -66,7 +69,8 @@ class WorkflowStatusSink:
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.latest_path))
         last_ts = merged.groupBy("workflow_id").agg(F.max("ts").alias("last_ts"))
-        status = status_from_state(apply_checkout_cut(merged.drop("bucket")), last_ts).withColumn("bucket", _bucket())
+        status = status_from_state(apply_checkout_cut(merged.drop("bucket")), last_ts) \
+            .withColumn("bucket", _bucket(self.buckets))
         (status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.status_path))
 
