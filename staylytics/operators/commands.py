@@ -109,6 +109,7 @@ def create_bookings(requests: DataFrame, customers: DataFrame, room_types: DataF
     """New bookings with their single line: customer, dates, type, guests and code checked."""
     req = with_booking_code(command_fields(requests, "create_booking", BOOKING_FIELDS))
     scope = KeyScope(req)
+    req = scope.frame
     types = small(room_types.select("room_type_id", F.col("max_guests").alias("_g"), F.col("list_price").alias("_p"),
                                     F.lit(True).alias("_type_known")))
     known_codes = scope.restrict(bookings.select(F.trim(F.col("booking_code")).alias("booking_code")),
@@ -173,6 +174,7 @@ def assign_rooms(requests: DataFrame, booking_lines: DataFrame, bookings: DataFr
     subset per room accepted.  ``stays`` are the current blocking stays."""
     req = command_fields(requests, "assign_room", ["line_id", "room_id"])
     scope = KeyScope(req)
+    req = scope.frame
     lines = scope.restrict(booking_lines, "line_id").select(
         "line_id", "booking_id", F.col("room_type_id").alias("_line_type")).withColumn("_line_known", F.lit(True))
     books = scope.restrict(bookings, "booking_id", source=lines).select(
@@ -238,6 +240,7 @@ def cancel_bookings(requests: DataFrame, bookings: DataFrame, booking_lines: Dat
         .withColumnRenamed("booking_id", "_by_id").withColumnRenamed("reason", "cancel_reason") \
         .withColumn("_code", F.trim(F.col("booking_code")))
     scope = KeyScope(req)
+    req = scope.frame
     coded = scope.restrict(bookings.select("booking_id", F.trim(F.col("booking_code")).alias("_code")), "_code")
     codes = coded.groupBy("_code").agg(F.count(F.lit(1)).alias("_matches"), F.min("booking_id").alias("_by_code"))
     ids = scope.restrict(bookings, "_by_id", "booking_id").select(F.col("booking_id").alias("_by_id")) \
@@ -307,7 +310,9 @@ CHECK_IN_OUTPUT = ["request_id", "assignment_id", "outcome", "reason", "checked_
 def check_in(requests: DataFrame, assignments: DataFrame) -> DataFrame:
     """Start stays that are still only assigned, stamping the actual check-in time."""
     req = command_fields(requests, "check_in", ["assignment_id", "at"])
-    cur = KeyScope(req).restrict(assignments, "assignment_id").select("assignment_id", F.col("status").alias("_status"), F.lit(True).alias("_known"))
+    scope = KeyScope(req)
+    req = scope.frame
+    cur = scope.restrict(assignments, "assignment_id").select("assignment_id", F.col("status").alias("_status"), F.lit(True).alias("_known"))
     j = req.join(cur, "assignment_id", "left")
     bad_time, stamp = _stamp(F.col("at_raw"), F.col("requested_at"))
     checks = [
@@ -328,6 +333,7 @@ def check_out(requests: DataFrame, assignments: DataFrame, booking_lines: DataFr
     """End checked-in stays whose invoice has any payment (amounts are not compared)."""
     req = command_fields(requests, "check_out", ["assignment_id", "at"])
     scope = KeyScope(req)
+    req = scope.frame
     cur = scope.restrict(assignments, "assignment_id").select(
         "assignment_id", "line_id", F.col("status").alias("_status"), F.lit(True).alias("_known"))
     with_inv = stay_invoices(cur.select("assignment_id", "line_id"), booking_lines, invoices, invoice_lines,
@@ -388,6 +394,7 @@ def create_invoices(requests: DataFrame, bookings: DataFrame, invoices: DataFram
     """One invoice per existing, not yet invoiced booking."""
     req = command_fields(requests, "create_invoice", ["booking_id", "staff_id"])
     scope = KeyScope(req)
+    req = scope.frame
     j = req.join(_exists(scope.restrict(bookings, "booking_id"), "booking_id", "_known"), "booking_id", "left") \
         .join(_exists(scope.restrict(invoices, "booking_id"), "booking_id", "_invoiced"), "booking_id", "left")
     checks = [
@@ -418,6 +425,7 @@ def post_room_charges(requests: DataFrame, invoices: DataFrame, invoice_lines: D
     """Room charge for all nights of a stay, onto an invoice of the same booking, once per stay."""
     req = command_fields(requests, "post_room_charge", ["invoice_id", "assignment_id"])
     scope = KeyScope(req)
+    req = scope.frame
     inv = scope.restrict(invoices, "invoice_id").select("invoice_id", F.col("booking_id").alias("_inv_booking"), F.lit(True).alias("_inv_known"))
     types = small(room_types.select("room_type_id", F.col("list_price").alias("_p")))
     stay_rows = scope.restrict(assignments, "assignment_id").select(
@@ -480,6 +488,7 @@ def post_service_usage(requests: DataFrame, assignments: DataFrame, booking_line
     req = command_fields(requests, "post_service_usage", ["assignment_id", "service_id", "quantity"]) \
         .withColumn("quantity", F.col("quantity").try_cast("int"))
     scope = KeyScope(req)
+    req = scope.frame
     targets = scope.restrict(assignments, "assignment_id").select("assignment_id", "line_id")
     with_inv = stay_invoices(targets, booking_lines, invoices, invoice_lines, narrow=scope.is_small).select(
         "assignment_id", "invoice_id").withColumn("_known", F.lit(True))
@@ -521,6 +530,7 @@ def record_payments(requests: DataFrame, invoices: DataFrame, payment_methods: D
     methods = small(payment_methods.select("method_id", "is_cash", "requires_txn_code",
                                            F.lit(True).alias("_m_known")))
     scope = KeyScope(req)
+    req = scope.frame
     j = req.join(_exists(scope.restrict(invoices, "invoice_id"), "invoice_id", "_inv_known"), "invoice_id", "left") \
         .join(methods, "method_id", "left")
     cash = F.coalesce(F.col("is_cash"), F.lit(False))

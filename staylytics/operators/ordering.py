@@ -64,7 +64,8 @@ def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 class KeyScope:
     """Restricts large tables to the keys a (usually small) frame of requests names.
 
-    One size check of ``frame`` decides for all its keys: when it holds at most ``max_rows``
+    ``frame`` is materialised once in the shared folder (use ``scope.frame`` downstream), and
+    one size check of it decides for all its keys: when it holds at most ``max_rows``
     rows, every key set drawn from it is broadcast and a lookup becomes a broadcast semi join,
     so the large table is only scanned and filtered, never shuffled.  Otherwise the semi joins
     shuffle like any join.  Key sets drawn from rows found by unique keys (``bounded=True``)
@@ -72,8 +73,10 @@ class KeyScope:
     """
 
     def __init__(self, frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
-        self.frame = frame
-        self.is_small = frame.limit(max_rows + 1).count() <= max_rows
+        shared_dir(frame.sparkSession)
+        # evaluated once: the key sets and the caller's joins all read the materialised rows
+        self.frame = frame.checkpoint(eager=True)
+        self.is_small = self.frame.limit(max_rows + 1).count() <= max_rows
 
     def keys(self, col: str, as_name: str | None = None, source: DataFrame | None = None,
              bounded: bool = True) -> DataFrame:
