@@ -20,17 +20,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.functions.defaults import DEFAULT_NATIONALITY, default_capacity, default_price, fallback_price
 from staylytics.functions.parsing import is_blank, parse_datetime
 from staylytics.functions.text import norm_kind, norm_status
+from staylytics.operators.billing import DEFAULT_ROOM_TYPES_SQL
 from staylytics.operators.intake import command_fields, with_booking_code
 from staylytics.operators.ordering import KeyScope, small
 from staylytics.operators.scheduling import greedy_room_schedule
+from staylytics.operators.stays import STAY_INVOICES_SQL, stay_invoices
 from staylytics.session import shared_dir
-from staylytics.operators.stays import stay_invoices
 
 MONEY = "decimal(18,2)"
 ACCEPTED = "accepted"
@@ -461,8 +462,9 @@ def post_room_charges(requests: DataFrame, invoices: DataFrame, invoice_lines: D
 
 def next_line_numbers(new_lines: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """Number new lines after each invoice's last line, in request order."""
-    last = invoice_lines.groupBy("invoice_id").agg(F.max("line_no").alias("_last"))
-    from pyspark.sql import Window
+    targets = new_lines.select("invoice_id").distinct()
+    last = invoice_lines.join(targets, "invoice_id", "left_semi").groupBy("invoice_id").agg(
+        F.max("line_no").alias("_last"))
     order = Window.partitionBy("invoice_id").orderBy("request_id")
     return new_lines.join(last, "invoice_id", "left").withColumn(
         "line_no", (F.coalesce(F.col("_last"), F.lit(0)) + F.row_number().over(order)).cast("int")).drop("_last")
@@ -680,7 +682,6 @@ FROM d
 
 
 def _check_out_sql() -> str:
-    from staylytics.operators.stays import STAY_INVOICES_SQL
     return f"""
 WITH si AS ({STAY_INVOICES_SQL}),
 f AS (SELECT request_id, requested_at, {_int('assignment_id')} AS assignment_id, {_at()} AS at_ts,
@@ -704,7 +705,6 @@ CHECK_OUT_SQL = _check_out_sql()
 
 
 def _post_service_usage_sql() -> str:
-    from staylytics.operators.stays import STAY_INVOICES_SQL
     return f"""
 WITH si AS ({STAY_INVOICES_SQL}),
 f AS (SELECT request_id, {_int('assignment_id')} AS assignment_id, {_int('service_id')} AS service_id,
@@ -727,7 +727,6 @@ POST_SERVICE_USAGE_SQL = _post_service_usage_sql()
 
 
 def _post_room_charges_sql() -> str:
-    from staylytics.operators.billing import DEFAULT_ROOM_TYPES_SQL
     return f"""
 WITH f AS (SELECT request_id, {_int('invoice_id')} AS invoice_id, {_int('assignment_id')} AS assignment_id
            FROM ({_requests('post_room_charge')})),
@@ -780,7 +779,6 @@ FROM d
 
 
 def _create_bookings_sql() -> str:
-    from staylytics.operators.billing import DEFAULT_ROOM_TYPES_SQL
     return f"""
 WITH f AS (SELECT request_id, requested_at, {_raw('code')} AS raw_code, {_int('customer_id')} AS customer_id,
                   {_date('arrival')} AS arrival, {_date('departure')} AS departure,

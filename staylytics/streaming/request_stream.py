@@ -44,7 +44,7 @@ class RequestIntakeSink:
             seen = stored.join(days, "batch_id", "left_semi").select("batch_id", "request_id")
             fresh = fresh.join(seen, ["batch_id", "request_id"], "left_anti")
         fresh = fresh.checkpoint(eager=True)
-        fresh.write.mode("append").partitionBy("batch_id").parquet(self.requests_path)
+        fresh.repartition("batch_id").write.mode("append").partitionBy("batch_id").parquet(self.requests_path)
         days = fresh.select("batch_id").distinct()
         counts = (
             self._stored(spark).join(days, "batch_id", "left_semi")
@@ -52,7 +52,7 @@ class RequestIntakeSink:
             .agg(F.count(F.lit(1)).alias("requests"), F.min("requested_at").alias("first_at"),
                  F.max("requested_at").alias("last_at"))
         )
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (counts.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.counts_path))
 
     def counts(self, spark: SparkSession) -> DataFrame:

@@ -28,7 +28,7 @@ from staylytics.sources.schemas import SCHEMAS
 
 # Hash buckets of workflow_id in the sink tables.  A micro-batch rewrites only the buckets its
 # changed workflows fall in, so more buckets mean smaller rewrites for small micro-batches.
-STATUS_BUCKETS = 512
+STATUS_BUCKETS = 128
 LATEST_COLUMNS = ["workflow_id", "step", "ts", "event_id", "booking_id", "assignment_id", "invoice_id", "payload"]
 
 
@@ -66,12 +66,13 @@ class WorkflowStatusSink:
             "e.payload", "bucket")
         # materialise before overwriting the partitions it was read from
         merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # one writer per bucket: rows are clustered by bucket before the partitioned write
+        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.latest_path))
         last_ts = merged.groupBy("workflow_id").agg(F.max("ts").alias("last_ts"))
         status = status_from_state(apply_checkout_cut(merged.drop("bucket")), last_ts) \
             .withColumn("bucket", _bucket(self.buckets))
-        (status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (status.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.status_path))
 
     def status(self, spark: SparkSession) -> DataFrame:
