@@ -4,14 +4,14 @@ Events are ordered by ``(ts, event_id)``, never by arrival.  A workflow's latest
 its *cut*: events of the stay steps (assignment, checkin, invoice, room_charge, payment)
 ordered before the cut are cleared; booking, search, service, cancel and checkout survive.
 
-A workflow can carry a very large share of all events, so nothing here windows over a whole
-workflow: the latest event per (workflow, step) is an aggregate (combined map-side), and the
-cut is applied to that small per-workflow table.
+A workflow can carry a very large share of all events, so nothing here windows over a
+workflow's events: the latest event per (workflow, step) is an aggregate (combined map-side),
+and the cut is applied to that small per-workflow table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STAY_STEPS = ("assignment", "checkin", "invoice", "room_charge", "payment")
@@ -29,12 +29,16 @@ def latest_per_step(events: DataFrame) -> DataFrame:
 
 
 def apply_checkout_cut(latest: DataFrame) -> DataFrame:
-    """Drop stay steps whose latest event is ordered before the workflow's latest checkout."""
-    cut = latest.where(F.col("step") == "checkout").select(
-        "workflow_id", F.struct(F.col("ts"), F.col("event_id")).alias("_cut"))
+    """Drop stay steps whose latest event is ordered before the workflow's latest checkout.
+
+    The cut is a window over ``latest``, which holds at most one row per step name of a
+    workflow, so the window's groups stay small however busy the workflow is.
+    """
+    per_workflow = Window.partitionBy("workflow_id")
+    cut = F.max(F.when(F.col("step") == "checkout", F.struct(F.col("ts"), F.col("event_id")))).over(per_workflow)
     own = F.struct(F.col("ts"), F.col("event_id"))
     cleared = F.col("step").isin(*STAY_STEPS) & F.col("_cut").isNotNull() & (own < F.col("_cut"))
-    return latest.join(cut, "workflow_id", "left").where(~cleared).drop("_cut")
+    return latest.withColumn("_cut", cut).where(~cleared).drop("_cut")
 
 
 def workflow_state(events: DataFrame) -> DataFrame:
@@ -58,21 +62,24 @@ SELECT workflow_id, step, event_id, ts, booking_id, assignment_id, invoice_id, p
 """
 
 
-def status_from_state(state: DataFrame, last_ts: DataFrame) -> DataFrame:
-    """Open step and check-out gate per workflow from its surviving state rows."""
+def status_from_latest(latest: DataFrame) -> DataFrame:
+    """Open step, check-out gate and last event time per workflow, from the latest event per
+    (workflow, step).  ``last_ts`` covers every step, including those the cut clears."""
     def pick(step: str, field: str):
         return F.max(F.when(F.col("step") == step, F.col(field)))
 
     def present(step: str):
         return F.max(F.when(F.col("step") == step, F.lit(1)))
 
-    piv = state.groupBy("workflow_id").agg(
+    with_last = latest.withColumn("_last_ts", F.max("ts").over(Window.partitionBy("workflow_id")))
+    piv = apply_checkout_cut(with_last).groupBy("workflow_id").agg(
         pick("assignment", "assignment_id").alias("_pp"),
         pick("booking", "booking_id").alias("_dp"),
         pick("room_charge", "invoice_id").alias("_rc"),
         pick("invoice", "invoice_id").alias("_inv"),
         present("payment").alias("_has_pay"),
         pick("payment", "invoice_id").alias("_pay_inv"),
+        F.max("_last_ts").alias("last_ts"),
     )
     charge = F.coalesce(F.col("_rc"), F.col("_inv"))
     open_step = (
@@ -85,15 +92,15 @@ def status_from_state(state: DataFrame, last_ts: DataFrame) -> DataFrame:
         .when(~F.col("_pay_inv").eqNullSafe(charge), "payment_for_other_invoice")
         .otherwise("ok")
     )
-    return last_ts.join(piv, "workflow_id", "left").select(
-        "workflow_id", open_step.alias("open_step"), gate.alias("gate"), "last_ts")
+    return piv.select("workflow_id", open_step.alias("open_step"), gate.alias("gate"), "last_ts")
 
 
 def workflow_status(events: DataFrame) -> DataFrame:
-    """Per workflow: 'PP <assignment>' / 'DP <booking>' open step, the check-out gate and last_ts."""
-    latest = latest_per_step(events)
-    last_ts = latest.groupBy("workflow_id").agg(F.max("ts").alias("last_ts"))
-    return status_from_state(apply_checkout_cut(latest), last_ts)
+    """Per workflow: 'PP <assignment>' / 'DP <booking>' open step, the check-out gate and last_ts.
+
+    The events are aggregated once; everything after works on the per-step table.
+    """
+    return status_from_latest(latest_per_step(events))
 
 
 WORKFLOW_STATUS_SQL = f"""

@@ -12,7 +12,7 @@ The sink keeps two tables partitioned by a hash bucket of ``workflow_id``:
 
 Each micro-batch merges its changed rows into the affected buckets of ``latest`` (reading only
 those buckets), recomputes ``status`` for those buckets with the batch operator
-(:func:`staylytics.operators.workflow.status_from_state`), and overwrites just those bucket
+(:func:`staylytics.operators.workflow.status_from_latest`), and overwrites just those bucket
 partitions.  Merging maxima is idempotent, so a micro-batch replayed after a failure or restart
 writes the same rows.  The stream checkpoint holds the source offsets and aggregate state.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylytics.operators.workflow import apply_checkout_cut, latest_per_step, status_from_state
+from staylytics.operators.workflow import latest_per_step, status_from_latest
 from staylytics.sources.schemas import SCHEMAS
 
 # Hash buckets of workflow_id in the sink tables.  A micro-batch rewrites only the buckets its
@@ -69,9 +69,7 @@ class WorkflowStatusSink:
         # one writer per bucket: rows are clustered by bucket before the partitioned write
         (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.latest_path))
-        last_ts = merged.groupBy("workflow_id").agg(F.max("ts").alias("last_ts"))
-        status = status_from_state(apply_checkout_cut(merged.drop("bucket")), last_ts) \
-            .withColumn("bucket", _bucket(self.buckets))
+        status = status_from_latest(merged.drop("bucket")).withColumn("bucket", _bucket(self.buckets))
         (status.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.status_path))
 

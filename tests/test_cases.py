@@ -23,6 +23,7 @@ def frame(spark, table, rows):
 
 
 def requests(spark, command, payloads, start_id=1):
+    """Desk requests made up for the tests: one desk user, one day, the given form payloads."""
     return frame(spark, "requests", [
         {"request_id": start_id + i, "batch_id": 20241201, "requested_at": T0 + dt.timedelta(minutes=i),
          "user_name": "desk01", "roles": ["role_letan"], "command": command, "payload": json.dumps(p)}
