@@ -39,7 +39,7 @@ def _writer(spark: SparkSession, job: str, out_dir: str | None) -> RunWriter:
 
 
 def create_customers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append accepted new guests; write rejects."""
+    """Outcome of every create_customer request; appends accepted guests, writes rejects."""
     t = HotelTables(spark, base_dir)
     out = C.create_customers(t.requests, t.customers)
     return _finish(_writer(spark, "create_customers", out_dir), "create_customer", out, C.CUSTOMER_OUTPUT,
@@ -47,7 +47,8 @@ def create_customers(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def create_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write accepted bookings and their lines in one committed run; write rejects."""
+    """Outcome, ids and price of every create_booking request; writes accepted bookings with
+    their lines in one committed run, and rejects."""
     t = HotelTables(spark, base_dir)
     out = C.create_bookings(t.requests, t.customers, t.room_types, t.bookings, t.booking_lines)
     return _finish(_writer(spark, "create_bookings", out_dir), "create_booking", out, C.BOOKING_OUTPUT, {
@@ -57,7 +58,8 @@ def create_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def assign_rooms(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append accepted assignments (status assigned); write rejects."""
+    """Outcome of every assign_room request; appends accepted assignments (status assigned),
+    writes rejects."""
     t = HotelTables(spark, base_dir)
     stays = availability.blocking_stays(t.assignments, t.booking_lines, t.bookings)
     out = C.assign_rooms(t.requests, t.booking_lines, t.bookings, t.rooms, t.assignments, stays)
@@ -66,7 +68,8 @@ def assign_rooms(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def cancel_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write bookings with cancellations applied and assignments with their rooms released."""
+    """Outcome of every cancel_booking request; writes bookings with cancellations applied,
+    assignments with their rooms released, and rejects."""
     t = HotelTables(spark, base_dir)
     out = C.cancel_bookings(t.requests, t.bookings, t.booking_lines, t.assignments)
     return _finish(_writer(spark, "cancel_bookings", out_dir), "cancel_booking", out, C.CANCEL_OUTPUT, {
@@ -76,7 +79,7 @@ def cancel_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def check_in(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write assignments with accepted check-ins applied."""
+    """Outcome of every check_in request; writes assignments with accepted check-ins applied."""
     t = HotelTables(spark, base_dir)
     out = C.check_in(t.requests, t.assignments)
     return _finish(_writer(spark, "check_in", out_dir), "check_in", out, C.CHECK_IN_OUTPUT, {
@@ -85,8 +88,8 @@ def check_in(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
 
 
 def check_out(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write assignments with accepted check-outs applied and the check-out events that clear
-    each stay's desk workflow state."""
+    """Outcome of every check_out request; writes assignments with accepted check-outs applied
+    and the check-out events that clear each stay's desk workflow state."""
     t = HotelTables(spark, base_dir)
     out = C.check_out(t.requests, t.assignments, t.booking_lines, t.invoices, t.invoice_lines, t.payments)
     return _finish(_writer(spark, "check_out", out_dir), "check_out", out, C.CHECK_OUT_OUTPUT, {
@@ -96,7 +99,7 @@ def check_out(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
 
 
 def create_invoices(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append accepted invoices; write rejects."""
+    """Outcome of every create_invoice request; appends accepted invoices, writes rejects."""
     t = HotelTables(spark, base_dir)
     out = C.create_invoices(t.requests, t.bookings, t.invoices)
     return _finish(_writer(spark, "create_invoices", out_dir), "create_invoice", out, C.INVOICE_OUTPUT,
@@ -104,7 +107,8 @@ def create_invoices(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def post_room_charges(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append accepted room lines to invoice_lines; write rejects."""
+    """Outcome and amount of every post_room_charge request; appends accepted room lines to
+    invoice_lines, writes rejects."""
     t = HotelTables(spark, base_dir)
     out = C.post_room_charges(t.requests, t.invoices, t.invoice_lines, t.assignments, t.booking_lines, t.bookings,
                               t.room_types)
@@ -113,7 +117,8 @@ def post_room_charges(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def post_service_usage(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append accepted service lines to invoice_lines; write rejects."""
+    """Outcome and amount of every post_service_usage request; appends accepted service lines to
+    invoice_lines, writes rejects."""
     t = HotelTables(spark, base_dir)
     out = C.post_service_usage(t.requests, t.assignments, t.booking_lines, t.invoices, t.invoice_lines, t.services)
     return _finish(_writer(spark, "post_service_usage", out_dir), "post_service_usage", out,
@@ -121,7 +126,8 @@ def post_service_usage(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def record_payments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append accepted payments; write rejects."""
+    """Outcome and change of every record_payment request; appends accepted payments, writes
+    rejects."""
     t = HotelTables(spark, base_dir)
     out = C.record_payments(t.requests, t.invoices, t.payment_methods, t.payments)
     return _finish(_writer(spark, "record_payments", out_dir), "record_payment", out, C.PAYMENT_OUTPUT,
