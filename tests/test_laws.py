@@ -180,3 +180,26 @@ def test_room_schedule_matches_sequential_greedy(spark):
     df = spark.createDataFrame(rows, "request_id bigint, room_id bigint, arrival date, departure date")
     got = {r["request_id"] for r in greedy_room_schedule(df, bucket_days=16).collect()}
     assert got == _greedy(rows)
+
+
+def test_command_outcomes_do_not_depend_on_the_broadcast_decision(spark, monkeypatch):
+    from staylytics.operators import commands as C
+    from staylytics.operators.ordering import KeyScope
+    from staylytics.sources.tables import HotelTables
+    t = HotelTables(spark, data_dir("odd"))
+    stays = availability.blocking_stays(t.assignments, t.booking_lines, t.bookings)
+    jobs = {
+        "create_bookings": lambda: C.create_bookings(t.requests, t.customers, t.room_types, t.bookings,
+                                                     t.booking_lines),
+        "assign_rooms": lambda: C.assign_rooms(t.requests, t.booking_lines, t.bookings, t.rooms, t.assignments,
+                                               stays),
+        "cancel_bookings": lambda: C.cancel_bookings(t.requests, t.bookings, t.booking_lines, t.assignments),
+        "check_out": lambda: C.check_out(t.requests, t.assignments, t.booking_lines, t.invoices, t.invoice_lines,
+                                         t.payments),
+        "post_service_usage": lambda: C.post_service_usage(t.requests, t.assignments, t.booking_lines, t.invoices,
+                                                           t.invoice_lines, t.services),
+    }
+    broadcast = {name: sorted(map(tuple, job().collect()), key=str) for name, job in jobs.items()}
+    monkeypatch.setattr(KeyScope.__init__, "__defaults__", (0,))  # every request frame counts as large
+    for name, job in jobs.items():
+        assert sorted(map(tuple, job().collect()), key=str) == broadcast[name], name
