@@ -276,24 +276,32 @@ def cancel_bookings(requests: DataFrame, bookings: DataFrame, booking_lines: Dat
     )
 
 
+def apply_updates(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Current rows of ``table``: a row of ``updates`` replaces the table's row with its key.
+
+    Commands that change rows write only the changed rows (``*_updates``); readers merge them
+    with this function, so a batch of changes costs its own size, not a rewrite of the table.
+    """
+    return table.join(small(updates.select(key)), key, "left_anti").unionByName(
+        updates.select(*table.columns))
+
+
 def cancelled_booking_rows(outcomes: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Bookings with the accepted cancellations applied (status and reason updated)."""
+    """The bookings cancelled by accepted requests, with status and reason updated."""
     ok = outcomes.where(F.col("outcome") == ACCEPTED).select(
-        "booking_id", F.col("cancel_reason").alias("_new_reason"), F.lit(True).alias("_cancel"))
-    return bookings.join(ok, "booking_id", "left").select(
+        "booking_id", F.col("cancel_reason").alias("_new_reason"))
+    return bookings.join(small(ok), "booking_id", "inner").select(
         "booking_id", "booking_code", "customer_id", "source_id", "staff_id", "arrival", "departure", "note",
-        F.when(F.col("_cancel"), F.lit("cancelled")).otherwise(F.col("status")).alias("status"),
-        F.when(F.col("_cancel"), F.col("_new_reason")).otherwise(F.col("cancel_reason")).alias("cancel_reason"))
+        F.lit("cancelled").alias("status"), F.col("_new_reason").alias("cancel_reason"))
 
 
 def released_assignment_rows(outcomes: DataFrame, booking_lines: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Assignments with those of cancelled bookings set to released."""
-    ok = outcomes.where(F.col("outcome") == ACCEPTED).select("booking_id")
-    lines = booking_lines.join(ok, "booking_id", "left_semi").select("line_id").withColumn("_release", F.lit(True))
-    return assignments.join(lines, "line_id", "left").select(
-        "assignment_id", "line_id", "room_id",
-        F.when(F.col("_release"), F.lit("released")).otherwise(F.col("status")).alias("status"),
-        "checked_in_at", "checked_out_at")
+    """The not yet released assignments of cancelled bookings, now released."""
+    ok = small(outcomes.where(F.col("outcome") == ACCEPTED).select("booking_id"))
+    lines = booking_lines.join(ok, "booking_id", "left_semi").select("line_id")
+    return assignments.join(lines, "line_id", "left_semi").where(norm_status(F.col("status")) != "released") \
+        .select("assignment_id", "line_id", "room_id", F.lit("released").alias("status"), "checked_in_at",
+                "checked_out_at")
 
 
 # ---------------------------------------------------------------- check_in / check_out
@@ -356,16 +364,12 @@ def check_out(requests: DataFrame, assignments: DataFrame, booking_lines: DataFr
 
 
 def stamped_assignment_rows(assignments: DataFrame, outcomes: DataFrame, status: str, stamp_col: str) -> DataFrame:
-    """Assignments with accepted check-ins or check-outs applied (status and time)."""
+    """The assignments of accepted check-ins or check-outs, with status and time updated."""
     ok = outcomes.where(F.col("outcome") == ACCEPTED).select("assignment_id", F.col(stamp_col).alias("_stamp"))
-    hit = F.col("_stamp").isNotNull()
-    return assignments.join(ok, "assignment_id", "left").select(
-        "assignment_id", "line_id", "room_id",
-        F.when(hit, F.lit(status)).otherwise(F.col("status")).alias("status"),
-        (F.when(hit, F.col("_stamp")).otherwise(F.col("checked_in_at")) if stamp_col == "checked_in_at"
-         else F.col("checked_in_at")).alias("checked_in_at"),
-        (F.when(hit, F.col("_stamp")).otherwise(F.col("checked_out_at")) if stamp_col == "checked_out_at"
-         else F.col("checked_out_at")).alias("checked_out_at"),
+    return assignments.join(small(ok), "assignment_id", "inner").select(
+        "assignment_id", "line_id", "room_id", F.lit(status).alias("status"),
+        (F.col("_stamp") if stamp_col == "checked_in_at" else F.col("checked_in_at")).alias("checked_in_at"),
+        (F.col("_stamp") if stamp_col == "checked_out_at" else F.col("checked_out_at")).alias("checked_out_at"),
     )
 
 

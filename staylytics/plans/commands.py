@@ -5,7 +5,8 @@ outcome per request (see :mod:`staylytics.operators.commands`), and writes into
 folder under the cluster's shared folder:
 
 * ``outcomes`` -- one row per distinct request (the job's result, read back and returned);
-* the accepted rows as an append to the target table, or the updated table for status changes;
+* the accepted rows as an append to the target table, or only the changed rows
+  (``*_updates``, merged on read with :func:`staylytics.operators.commands.apply_updates`);
 * ``rejected`` -- rejected requests with their reason;
 * ``_COMMITTED`` -- written last; an uncommitted run folder is ignored by readers.
 
@@ -68,32 +69,33 @@ def assign_rooms(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def cancel_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Outcome of every cancel_booking request; writes bookings with cancellations applied,
-    assignments with their rooms released, and rejects."""
+    """Outcome of every cancel_booking request; writes the cancelled bookings, the assignments
+    whose rooms they release, and rejects."""
     t = HotelTables(spark, base_dir)
     out = C.cancel_bookings(t.requests, t.bookings, t.booking_lines, t.assignments)
     return _finish(_writer(spark, "cancel_bookings", out_dir), "cancel_booking", out, C.CANCEL_OUTPUT, {
-        "bookings": lambda o: C.cancelled_booking_rows(o, t.bookings),
-        "assignments": lambda o: C.released_assignment_rows(o, t.booking_lines, t.assignments),
+        "bookings_updates": lambda o: C.cancelled_booking_rows(o, t.bookings),
+        "assignments_updates": lambda o: C.released_assignment_rows(o, t.booking_lines, t.assignments),
     })
 
 
 def check_in(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Outcome of every check_in request; writes assignments with accepted check-ins applied."""
+    """Outcome of every check_in request; writes the assignments it starts, and rejects."""
     t = HotelTables(spark, base_dir)
     out = C.check_in(t.requests, t.assignments)
     return _finish(_writer(spark, "check_in", out_dir), "check_in", out, C.CHECK_IN_OUTPUT, {
-        "assignments": lambda o: C.stamped_assignment_rows(t.assignments, o, "checked_in", "checked_in_at"),
+        "assignments_updates": lambda o: C.stamped_assignment_rows(t.assignments, o, "checked_in", "checked_in_at"),
     })
 
 
 def check_out(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Outcome of every check_out request; writes assignments with accepted check-outs applied
-    and the check-out events that clear each stay's desk workflow state."""
+    """Outcome of every check_out request; writes the assignments it ends, the check-out events
+    that clear each stay's desk workflow state, and rejects."""
     t = HotelTables(spark, base_dir)
     out = C.check_out(t.requests, t.assignments, t.booking_lines, t.invoices, t.invoice_lines, t.payments)
     return _finish(_writer(spark, "check_out", out_dir), "check_out", out, C.CHECK_OUT_OUTPUT, {
-        "assignments": lambda o: C.stamped_assignment_rows(t.assignments, o, "checked_out", "checked_out_at"),
+        "assignments_updates": lambda o: C.stamped_assignment_rows(t.assignments, o, "checked_out",
+                                                                   "checked_out_at"),
         "workflow_events_appended": lambda o: C.checkout_events(o, t.workflow_events),
     })
 

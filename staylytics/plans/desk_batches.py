@@ -60,6 +60,16 @@ class DeskState:
             prev = self.new_rows.get(table)
             self.new_rows[table] = rows if prev is None else prev.unionByName(rows)
 
+    def update(self, table: str, changed: DataFrame) -> None:
+        """Merge changed rows (same key) into the current table.
+
+        The changed rows are derived from the current table itself; they are materialised first
+        so the merged plan refers to the table once and does not double with every update.
+        """
+        key = SCHEMAS[table].fieldNames()[0]
+        changed = changed.checkpoint(eager=True)
+        self.replace(table, C.apply_updates(self.tables[table], changed, key))
+
     def replace(self, table: str, frame: DataFrame) -> None:
         cols = SCHEMAS[table].fieldNames()
         self.tables[table] = frame.select(*[F.col(c).cast(SCHEMAS[table][c].dataType) for c in cols])
@@ -80,11 +90,11 @@ def _steps(state: DeskState, requests: DataFrame):
         ("assign_room", lambda: C.assign_rooms(requests, s.booking_lines, s.bookings, s.rooms, s.assignments, stays()),
          lambda o: s.append("assignments", C.assignment_rows(o))),
         ("cancel_booking", lambda: C.cancel_bookings(requests, s.bookings, s.booking_lines, s.assignments),
-         lambda o: (s.replace("assignments", C.released_assignment_rows(o, s.booking_lines, s.assignments)),
-                    s.replace("bookings", C.cancelled_booking_rows(o, s.bookings)))),
+         lambda o: (s.update("assignments", C.released_assignment_rows(o, s.booking_lines, s.assignments)),
+                    s.update("bookings", C.cancelled_booking_rows(o, s.bookings)))),
         ("check_in", lambda: C.check_in(requests, s.assignments),
-         lambda o: s.replace("assignments", C.stamped_assignment_rows(s.assignments, o, "checked_in",
-                                                                      "checked_in_at"))),
+         lambda o: s.update("assignments", C.stamped_assignment_rows(s.assignments, o, "checked_in",
+                                                                     "checked_in_at"))),
         ("create_invoice", lambda: C.create_invoices(requests, s.bookings, s.invoices),
          lambda o: s.append("invoices", C.invoice_rows(o))),
         ("post_room_charge", lambda: C.post_room_charges(requests, s.invoices, s.invoice_lines, s.assignments,
@@ -98,8 +108,8 @@ def _steps(state: DeskState, requests: DataFrame):
         ("check_out", lambda: C.check_out(requests, s.assignments, s.booking_lines, s.invoices, s.invoice_lines,
                                           s.payments),
          lambda o: (s.append("workflow_events", C.checkout_events(o, s.workflow_events)),
-                    s.replace("assignments", C.stamped_assignment_rows(s.assignments, o, "checked_out",
-                                                                       "checked_out_at")))),
+                    s.update("assignments", C.stamped_assignment_rows(s.assignments, o, "checked_out",
+                                                                      "checked_out_at")))),
     ]
 
 

@@ -203,3 +203,20 @@ def test_command_outcomes_do_not_depend_on_the_broadcast_decision(spark, monkeyp
     monkeypatch.setattr(KeyScope.__init__, "__defaults__", (0,))  # every request frame counts as large
     for name, job in jobs.items():
         assert sorted(map(tuple, job().collect()), key=str) == broadcast[name], name
+
+
+def test_updates_merge_into_the_current_table(spark, scratch):
+    from staylytics.operators.commands import apply_updates
+    base = data_dir("sf0.001")
+    out = command_jobs.check_in(spark, base, out_dir=f"{scratch}/in")
+    accepted = out.where(F.col("outcome") == "accepted")
+    updates = spark.read.parquet(f"{scratch}/in/assignments_updates")
+    assert updates.count() == accepted.count()
+    before = read_table(spark, base, "assignments")
+    merged = apply_updates(before, updates, "assignment_id")
+    assert merged.count() == before.count()
+    stamped = merged.join(accepted.select("assignment_id", F.col("checked_in_at").alias("_t")), "assignment_id")
+    assert stamped.where((F.col("status") != "checked_in") | (F.col("checked_in_at") != F.col("_t"))).count() == 0
+    untouched = merged.join(accepted, "assignment_id", "left_anti").exceptAll(
+        before.join(accepted, "assignment_id", "left_anti"))
+    assert untouched.count() == 0
