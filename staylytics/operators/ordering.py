@@ -8,6 +8,8 @@
   the numbering and the per-partition counts see the same partitions, and each row's rank is
   its position inside its partition plus the number of rows in earlier partitions (a table with
   one row per partition, broadcast).
+* ``small`` and ``KeyScope`` broadcast only frames that pass a row-count check; larger ones
+  join by shuffle.
 """
 
 from __future__ import annotations
@@ -53,7 +55,8 @@ def ranked(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFr
 def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast-hint ``df`` only when it holds at most ``max_rows`` rows.
 
-    Used for catalogues (room types, services, payment methods).  The check reads at most
+    Used for catalogues (room types, services, payment methods, rooms) and for the key sets of
+    accepted command outcomes.  The check reads at most
     ``max_rows + 1`` rows; a larger table is returned unhinted and joins by shuffle.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
