@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from staylytics.llm.store import stored
+from staylytics.llm.store import bound_batches, stored
 
 OPENING_BYTES = 32  # of each text in the sort key; splitters stay small however long the texts are
 
@@ -39,6 +39,7 @@ def _sort_key(texts: pa.Array) -> pa.Array:
 
 def _sorted_by_content(docs: DataFrame, id_col: str, text_col: str, keep: str, carry: list[str]) -> DataFrame:
     """Columns id, text, digest and row (a struct of the carried columns), equal texts adjacent."""
+    bound_batches(docs.sparkSession)
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), _sort_key(text_col).alias("key"),
         (F.struct(*[F.col(c) for c in carry]) if carry else F.lit(None).cast("boolean")).alias("row"),

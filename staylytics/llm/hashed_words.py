@@ -19,7 +19,7 @@ def _power_tables(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
     if len(_powers[0]) < n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            steps = np.full(max(n, 1 << 20), base, np.uint64)
+            steps = np.full(max(n, 1 << 18), base, np.uint64)
             steps[0] = 1
             _powers[k] = np.cumprod(steps)
     return _powers
@@ -47,15 +47,3 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     """The hashes with all bits stirred, so that any of them can serve as a bucket number."""
     hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ hashes >> np.uint64(32)
-
-
-def chunks(texts: list[bytes], size: int = 1 << 20) -> list[list[bytes]]:
-    """The texts in order, in lists of about ``size`` bytes; a longer text stands alone."""
-    found, room = [[]], size
-    for text in texts:
-        if room < len(text) and found[-1]:
-            found.append([])
-            room = size
-        found[-1].append(text)
-        room -= len(text)
-    return found

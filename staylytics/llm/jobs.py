@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import exact_copies, mixing, packing, quality, simhash
+from staylytics.llm import exact_copies, language, mixing, nearest, packing, quality, simhash, url_rules
 from staylytics.llm.store import table
 
 QUALITY_THRESHOLD = 0.3
 MIX_SHARE = 0.8  # of all tokens
 MIX_POWERS = {"source": 0.85, "lang": 0.85, "topic": 0.85}  # one would leave the present shares
 PACK_TOKENS, PACK_END_ID = 4096, 2
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def _held_out(of: int, remainder: int):
@@ -57,6 +58,24 @@ def packed_documents(spark: SparkSession, base_dir: str, vocabulary_dir: str | N
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main language of every document, learned from documents that are not held out."""
+    docs = table(spark, base_dir, "documents")
+    identify = language.identifier(language.learn(docs.where(~_held_out(3, 1))))
+    return docs.select("doc_id", _held_out(3, 1).alias("held_out"), identify("text").alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    return nearest.nearest_neighbours(table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page may be crawled, by written rules and those mined from them."""
+    return url_rules.judged(table(spark, base_dir, "pages"), URL_RULES)
+
+
 def vocabulary_file(vocabulary_dir: str | None = None) -> str:
     """The vocabulary used for packing, in the given folder or in the one ``TOKENIZER_DIR`` names."""
     return os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.llm import hashed_words
+from staylytics.llm.store import bound_batches, text_chunks
 
 TOPICS = 8
 TOPIC_SAMPLE_ROWS = 4000
@@ -52,10 +53,11 @@ def _centres(rows: np.ndarray, k: int) -> np.ndarray:
 def learn_topics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", topics: int = TOPICS, sample_rows: int = TOPIC_SAMPLE_ROWS) -> np.ndarray:
     """Topic centres from about ``sample_rows`` documents chosen by a hash of the identifier."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [_word_use([t.as_py() for t in b.column("text").cast(pa.large_binary())])[0] for b in batches if b.num_rows]
+        rows = [_word_use(chunk)[0] for b in batches for chunk in text_chunks(b.column("text"))]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(_centres(np.concatenate(rows), topics).tolist())], ["centre"])
 
+    bound_batches(docs.sparkSession)
     share = min(1.0, sample_rows / max(1, docs.count()))
     some = docs.where(F.col(text_col) != "").where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
     found = some.select(F.col(text_col).alias("text")).repartition(1).mapInArrow(learn, "centre array<double>").collect()
@@ -67,7 +69,7 @@ def topic_of(centres: np.ndarray) -> Callable[[str], Column]:
     @F.arrow_udf("struct<topic: int, tokens: long>")
     def assign(texts: pa.Array) -> pa.Array:
         topic, tokens = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for chunk in hashed_words.chunks([t.as_py() or b"" for t in texts.cast(pa.large_binary())]):
+        for chunk in text_chunks(texts):
             use, n = _word_use(chunk)
             topic.append(np.argmax(use @ centres.T, axis=1))
             tokens.append(n)

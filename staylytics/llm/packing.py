@@ -4,8 +4,8 @@ Each partition's documents are one stream of tokens.  Cuts may fall at document
 and, inside sentences longer than ``LONG_SENTENCE`` tokens, every ``STEP`` tokens.  Dynamic
 programming over these places finds the cuts with the least padding plus penalties for truncated
 documents and sentences; since padding falls by one with each token, the best earlier cut within
-reach is the front of a monotone queue.  A sequence whose length is a power of two needs no padding.
-The last sequence of a partition is cut into powers of two.
+reach is the front of a monotone queue.  A sequence whose length is a power of two needs no padding,
+so the last sequence of a partition is cut into such lengths.
 
 The stream is solved a block at a time, and a block's last sequence is left to the next block.  Null
 texts count as empty; every document ends with the end id.  Null and repeated identifiers pass through.
@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from staylytics.llm.store import bound_batches, text_chunks
 from staylytics.llm.word_tokens import encoder
 
-LONG_SENTENCE, STEP = 64, 32
-SENTENCE_PENALTY, INSIDE_PENALTY = 2, 16  # in tokens of padding; a cut between documents is free
-SEQUENCE_COST = 64  # keeps short unpadded sequences from being preferred to full ones
+LONG_SENTENCE, STEP = 32, 16
+SENTENCE_PENALTY, INSIDE_PENALTY = 2, 8  # in tokens of padding; a cut between documents is free
 BLOCK_TOKENS = 1 << 20
 
 
@@ -48,26 +48,16 @@ def cut_places(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray)
 
 def best_cuts(places: np.ndarray, penalty: np.ndarray, capacity: int) -> list[int]:
     """The ends of the sequences that cost least; the last one is the last place."""
-    at = np.concatenate([[0], places])
-    exact: dict[int, list[int]] = {}  # for a place, the earlier ones a power of two before it
-    for k in range(capacity.bit_length()):
-        before = np.searchsorted(at, at - (1 << k))
-        for j in np.flatnonzero(at[np.minimum(before, len(at) - 1)] == at - (1 << k)).tolist():
-            exact.setdefault(j, []).append(int(before[j]))
-    where, cost, back = at.tolist(), [0], [0]
+    where, cost, back = [0, *places.tolist()], [0], [0]
     queue = deque([(0, 0, 0)])  # cost plus place, place, index; cost plus place rises from front to back
     for j, fee in enumerate(penalty.tolist(), 1):
         here = where[j]
         while queue[0][1] < here - capacity:
             queue.popleft()
         least, _, i = queue[0]
-        least += capacity - here
-        for e in exact.get(j, ()):
-            if cost[e] < least:
-                least, i = cost[e], e
-        cost.append(least + fee + SEQUENCE_COST)
+        key = least + capacity + fee  # its cost, least + capacity - here + fee, plus its place
+        cost.append(key - here)
         back.append(i)
-        key = cost[j] + here
         while queue and queue[-1][0] >= key:
             queue.pop()
         queue.append((key, here, j))
@@ -96,7 +86,8 @@ def _packer(vocabulary: str, end_id: int, capacity: int) -> Callable[[Iterator[p
         ends_sentence[[i for piece, i in pieces if re.fullmatch(r"[.!?]+(</w>)?", piece)]] = True
         sequence = TaskContext.get().partitionId() << 33
         ids = np.empty(0, np.uint32)  # tokens not yet packed
-        keys, tokens, first = None, np.empty(0, np.int64), 0  # their documents; ``first`` tokens of the first are packed
+        # ids of their documents and of later ones, token counts, and how many tokens of the first are packed
+        keys, tokens, first = None, np.empty(0, np.int64), 0
 
         def packed(last: bool) -> pa.RecordBatch:
             nonlocal ids, keys, tokens, first, sequence
@@ -125,12 +116,10 @@ def _packer(vocabulary: str, end_id: int, capacity: int) -> Callable[[Iterator[p
             return out
 
         for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                some = batch.slice(k, 256)
-                new, n = words.encode([t or "" for t in some.column("text").to_pylist()])
-                stops = np.cumsum(n)
-                ids = np.concatenate([ids, np.insert(new, stops, end_id).astype(np.uint32)])
-                keys = some.column("id") if keys is None else pa.concat_arrays([keys, some.column("id")])
+            keys = batch.column("id") if keys is None else pa.concat_arrays([keys, batch.column("id")])
+            for chunk in text_chunks(batch.column("text")):
+                new, n = words.encode([t.decode() for t in chunk])
+                ids = np.concatenate([ids, np.insert(new, np.cumsum(n), end_id).astype(np.uint32)])
                 tokens = np.concatenate([tokens, n + 1])
                 if len(ids) >= BLOCK_TOKENS:
                     yield packed(last=False)
@@ -146,6 +135,7 @@ def pack(docs: DataFrame, vocabulary_file: str, end_id: int, capacity: int = 409
     it is read here and sent to the executors.  Columns: the identifier, start and length of the piece in its document,
     ids (little-endian unsigned 32-bit integers), doc_tokens, sequence_id, offset in the sequence.
     """
+    bound_batches(docs.sparkSession)
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = file.read()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

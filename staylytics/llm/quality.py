@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.llm import hashed_words
+from staylytics.llm.store import bound_batches, text_chunks
 
 BUCKET_BITS = 20
 SAMPLE_ROWS = 8000  # labelled rows to learn from, at most
@@ -71,7 +72,7 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, label in zip(batch.column("text").cast(pa.large_binary()), batch.column("label").to_pylist()):
             at, count = np.unique(_features([text.as_py() or b""])[0], return_counts=True)
             value = count / np.sqrt(max(1, count.sum()))
-            rows.append((np.append(at, 1 << BUCKET_BITS), np.append(value, 1.0), label))
+            rows.append((np.append(at, 1 << BUCKET_BITS).astype(np.int32), np.append(value, 1).astype(np.float32), label))
     share = sum(r[2] for r in rows) / len(rows) if rows else 0.5
     if 0 < share < 1:
         state, order = FtrlState(), np.random.default_rng(0)
@@ -88,6 +89,7 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> np.ndarray:
     """Weights from all rows of ``labelled``, which the caller bounds; rows without a label are skipped."""
+    bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null")
     weights = np.zeros((1 << BUCKET_BITS) + 1, np.float32)
     for bucket, weight in rows.repartition(1).mapInArrow(_learn, "bucket array<long>, weight array<double>").collect():
@@ -99,12 +101,12 @@ def scorer(weights: np.ndarray) -> Callable[[str], Column]:
     """A function of a text column's name that gives its score from 0 to 1."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        found = []
-        for chunk in hashed_words.chunks([t.as_py() or b"" for t in texts.cast(pa.large_binary())]):
+        found = [np.empty(0)]
+        for chunk in text_chunks(texts):
             bucket, text = _features(chunk)
             total = np.bincount(text, weights[bucket], len(chunk))
             found.append(_logistic(weights[-1] + total / np.sqrt(np.maximum(1, np.bincount(text, minlength=len(chunk))))))
-        return pa.array(np.concatenate(found) if len(texts) else [], pa.float64())
+        return pa.array(np.concatenate(found))
     return score
 
 

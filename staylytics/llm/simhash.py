@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.llm.graph import components
-from staylytics.llm.store import stored
+from staylytics.llm.store import bound_batches, stored
 
 BITS = 64
 SEED = 42
@@ -161,15 +161,15 @@ def near_links(prints: DataFrame, radius: int, group_rows: int = GROUP_ROWS) ->
 def _component_ids(rows: DataFrame, radius: int) -> DataFrame:
     """For each fingerprint in ``rows`` (print, id) the component and its smallest id."""
     prints = stored(rows.groupBy("print").agg(F.min("id").alias("id")), "fingerprints")
-    found = components(stored(near_links(prints, radius), "fingerprint-links"))
-    named = prints.join(found.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
-    joined = named.where("component != print").select("component").distinct()
-    many = named.join(joined, "component", "left_semi").groupBy("component").agg(F.min("id").alias("smallest"))
-    return named.join(many, "component", "left").select("print", "component", F.coalesce("smallest", "id").alias("component_id"))
+    found = components(near_links(prints, radius)).withColumnRenamed("node", "print")
+    smallest = found.join(prints, "print").groupBy("component").agg(F.min("id").alias("component_id"))
+    return prints.join(found.join(smallest, "component"), "print", "left").select(
+        "print", F.coalesce("component", "print").alias("component"), F.coalesce("component_id", "id").alias("component_id"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Per row: id, fingerprint (16 hex digits) and component_id, the smallest id reachable by links."""
+    bound_batches(docs.sparkSession)
     rows = stored(docs.select(F.col(id_col).alias("id"), fingerprints(text_col, shingle_words).alias("print")), "simhash")
     return rows.join(_component_ids(rows, radius), "print").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
@@ -177,6 +177,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The rows of ``docs`` that stay when one row of each component is kept: that of the smallest id."""
+    bound_batches(docs.sparkSession)
     rows = stored(docs.select(F.struct(*docs.columns).alias("row"), fingerprints(text_col, shingle_words).alias("print")), "simhash-rows")
     rows = rows.withColumn("place", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     keys = rows.select("print", F.col(f"row.{id_col}").alias("id"), "place")

@@ -1,12 +1,18 @@
-"""Tables written to the shared folder, to cut lineage and to compute a costly step once."""
+"""Reading tables, writing intermediate ones to the shared folder, and taking texts from Arrow columns."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from staylytics.session import new_run_dir
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -19,3 +25,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python workers take a thousand rows at a time, unless the session says otherwise: texts can be long."""
+    if spark.conf.get(_BATCH_ROWS, None) is None:
+        spark.conf.set(_BATCH_ROWS, "1000")
+
+
+def text_chunks(column: pa.Array, size: int = 1 << 18) -> Iterator[list[bytes]]:
+    """The texts of a column as UTF-8, null as empty, in lists of at most ``size`` bytes; a longer text stands alone."""
+    found, room = [], size
+    for value in column.cast(pa.large_binary()):
+        text = value.as_py() or b""
+        if found and len(text) > room:
+            yield found
+            found, room = [], size
+        found.append(text)
+        room -= len(text)
+    if found:
+        yield found

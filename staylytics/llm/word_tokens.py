@@ -1,25 +1,31 @@
 """Token ids of whole texts for vocabularies that drop white space, with a cache of words.
 
 Such a tokenizer gives a text the ids of its words in turn, so each distinct word is encoded once.
-Words end at spaces and line breaks; a comma or full stop after plain letters is cut off too, since
-the vocabulary's own split does the same.
+Words end at spaces and line breaks; what follows plain letters is cut off too unless it is an apostrophe, since
+the vocabulary's own split does the same.  Words of plain letters alone are one piece to that split
+and go straight to the vocabulary's merges, which give the same ids in a third of the time.
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
-_WORDS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,])|[^ \n]+")
+CACHED_WORDS = 250_000
+_WORDS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-&(-/:-@[-`{-~])|[^ \n]+")
+_PLAIN = re.compile(r"[a-zà-öø-ÿ]+")
 
 
 class WordEncoder:
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        letters = [chr(c) for c in range(0x250) if _PLAIN.fullmatch(chr(c))]
+        # how the vocabulary spells each letter's bytes
+        self.spelling = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
         self.clear()
 
     def clear(self) -> None:
@@ -27,9 +33,13 @@ class WordEncoder:
         self.begin, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
     def _add(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        plain = [w for w in words if _PLAIN.fullmatch(w)]
+        other = [w for w in words if not _PLAIN.fullmatch(w)]
+        merge, words = self.tokenizer.model.tokenize, plain + other
+        found = [[piece.id for piece in merge(w.translate(self.spelling))] for w in plain]
+        found += [e.ids for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
         self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
-        self.ids = np.concatenate([self.ids, *[np.array(f, np.uint32) for f in found]])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum([len(f) for f in found], dtype=np.int64)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +50,7 @@ class WordEncoder:
         words = [_WORDS.findall(t if "Σ" in t or "<|" in t else t.lower()) for t in texts]
         if new := list(set().union(*words) - self.place.keys()):
             self._add(new)
-        at = np.fromiter((self.place[w] for ws in words for w in ws), np.int64, sum(map(len, words)))
+        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
         begin, length = self.begin[at], self.begin[at + 1] - self.begin[at]
         ends = np.cumsum(length)
         total = int(ends[-1]) if len(ends) else 0
