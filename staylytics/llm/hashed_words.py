@@ -25,6 +25,15 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the bytes before each place times powers of the base, and the inverse powers.
+
+    The hash of ``data[a:b]`` is ``(sums[b] - sums[a]) * inverse[a]``.
+    """
+    power, inverse = _power_tables(len(data) + 1)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * power[:len(data)])]), inverse
+
+
 def words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word of the texts, in order, and the index of its text."""
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
@@ -36,8 +45,7 @@ def words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     end = np.concatenate([change, [len(data)]])
     real = kind[begin] != _SPACE
     begin, end = begin[real], end[real]
-    power, inverse = _power_tables(len(data) + 1)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * power[:len(data)])])
+    total, inverse = prefix_sums(data)
     hashes = (total[end] - total[begin]) * inverse[begin]
     stops = np.cumsum([len(t) + 1 for t in texts])
     return hashes, np.searchsorted(stops, begin, "right")

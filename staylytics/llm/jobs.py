@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import exact_copies, language, mixing, nearest, packing, quality, simhash, url_rules
+from staylytics.llm import exact_copies, language, mixing, nearest, packing, quality, repeats, simhash, url_rules
 from staylytics.llm.store import table
 
 QUALITY_THRESHOLD = 0.3
@@ -76,6 +76,12 @@ def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     return url_rules.judged(table(spark, base_dir, "pages"), URL_RULES)
 
 
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    rows = repeats.without_repeats(table(spark, base_dir, "documents"), length=400)
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def vocabulary_file(vocabulary_dir: str | None = None) -> str:
     """The vocabulary used for packing, in the given folder or in the one ``TOKENIZER_DIR`` names."""
     return os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
