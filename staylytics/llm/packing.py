@@ -13,7 +13,6 @@ texts count as empty; every document ends with the end id.  Null and repeated id
 
 from __future__ import annotations
 
-import re
 from collections import deque
 from collections.abc import Callable, Iterator
 
@@ -81,9 +80,6 @@ def _in_powers_of_two(begin: int, end: int) -> list[int]:
 def _packer(vocabulary: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary)
-        pieces = sorted(words.tokenizer.get_vocab().items(), key=lambda kv: kv[1])
-        ends_sentence = np.zeros(pieces[-1][1] + 1, bool)
-        ends_sentence[[i for piece, i in pieces if re.fullmatch(r"[.!?]+(</w>)?", piece)]] = True
         sequence = TaskContext.get().partitionId() << 33
         ids = np.empty(0, np.uint32)  # tokens not yet packed
         # ids of their documents and of later ones, token counts, and how many tokens of the first are packed
@@ -92,7 +88,7 @@ def _packer(vocabulary: str, end_id: int, capacity: int) -> Callable[[Iterator[p
         def packed(last: bool) -> pa.RecordBatch:
             nonlocal ids, keys, tokens, first, sequence
             doc_ends = np.cumsum(tokens) - first
-            cuts = best_cuts(*cut_places(ids, doc_ends, ends_sentence), capacity)
+            cuts = best_cuts(*cut_places(ids, doc_ends, words.ends_sentence), capacity)
             if last:
                 begin = cuts[-2] if len(cuts) > 1 else 0
                 cuts = cuts[:-1] + _in_powers_of_two(begin, cuts[-1])
@@ -125,6 +121,7 @@ def _packer(vocabulary: str, end_id: int, capacity: int) -> Callable[[Iterator[p
                     yield packed(last=False)
         if len(ids):
             yield packed(last=True)
+        words.clear()  # the worker may serve other jobs next
     return run
 
 

@@ -67,18 +67,24 @@ def _logistic(x: np.ndarray | float) -> np.ndarray | float:
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The non-zero weights learned from all rows of one partition."""
-    rows = []
+    features, labels = [], []  # per batch one long array each, which the worker gives back when it is done
     for batch in batches:
-        for text, label in zip(batch.column("text").cast(pa.large_binary()), batch.column("label").to_pylist()):
+        rows = []
+        for text in batch.column("text").cast(pa.large_binary()):
             at, count = np.unique(_features([text.as_py() or b""])[0], return_counts=True)
-            value = count / np.sqrt(max(1, count.sum()))
-            rows.append((np.append(at, 1 << BUCKET_BITS).astype(np.int32), np.append(value, 1).astype(np.float32), label))
-    share = sum(r[2] for r in rows) / len(rows) if rows else 0.5
+            rows.append((np.append(at, 1 << BUCKET_BITS), np.append(count / np.sqrt(max(1, count.sum())), 1)))
+        if rows:
+            at, value = (np.concatenate(c) for c in zip(*rows))
+            features.append((at.astype(np.int32), value.astype(np.float32), np.cumsum([0, *(len(r[0]) for r in rows)])))
+            labels += [(len(features) - 1, k, label) for k, label in enumerate(batch.column("label").to_pylist())]
+    share = sum(x[2] for x in labels) / len(labels) if labels else 0.5
     if 0 < share < 1:
         state, order = FtrlState(), np.random.default_rng(0)
         for _ in range(EPOCHS):
-            for k in order.permutation(len(rows)):
-                state.update(*rows[k])
+            for k in order.permutation(len(labels)):
+                part, row, label = labels[k]
+                at, value, edge = features[part]
+                state.update(at[edge[row]:edge[row + 1]], value[edge[row]:edge[row + 1]], label)
         weights = state.weights()
     else:
         weights = np.zeros((1 << BUCKET_BITS) + 1)

@@ -26,9 +26,13 @@ class WordEncoder:
         letters = [chr(c) for c in range(0x250) if _PLAIN.fullmatch(chr(c))]
         # how the vocabulary spells each letter's bytes
         self.spelling = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
+        pieces = self.tokenizer.get_vocab()
+        self.ends_sentence = np.zeros(max(pieces.values()) + 1, bool)  # by token id
+        self.ends_sentence[[i for piece, i in pieces.items() if re.fullmatch(r"[.!?]+(</w>)?", piece)]] = True
         self.clear()
 
     def clear(self) -> None:
+        """Forget all words."""
         self.place: dict[str, int] = {}
         self.begin, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
@@ -61,5 +65,5 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> WordEncoder:
-    """One encoder per worker process, so that the cache outlives a task."""
+    """One encoder per worker process: reading the vocabulary takes longer than many a task."""
     return WordEncoder(vocabulary)
