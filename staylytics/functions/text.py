@@ -47,7 +47,8 @@ def searchable_text(df: DataFrame, name: str) -> Column | None:
     if isinstance(dtype, T.StringType):
         text = col
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        text = F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        # the text form drops trailing zeros of the fraction; no time zone is involved
+        text = F.rpad(F.concat(col.cast("string"), F.when(F.length(col.cast("string")) == 19, ".").otherwise("")), 26, "0")
     elif isinstance(dtype, T.DateType):
         text = F.date_format(col, "yyyy-MM-dd")
     elif isinstance(dtype, (T.IntegralType, T.DecimalType, T.BooleanType, T.FractionalType)):

@@ -124,7 +124,7 @@ def create_bookings(requests: DataFrame, customers: DataFrame, room_types: DataF
     rid = F.col("room_type_id")
     capacity = F.coalesce(F.col("_g"), default_capacity(rid), F.lit(2))
     list_price = F.coalesce(F.col("_p"), default_price(rid), fallback_price())
-    guests = F.col("adults") + F.coalesce(F.col("children"), F.lit(0))
+    guests = F.col("adults").cast("decimal(20,0)") + F.coalesce(F.col("children"), F.lit(0))  # any two integers fit
     checks = [
         ("bad_customer", F.col("customer_id").isNull() | F.col("_customer_known").isNull()),
         ("bad_dates", F.col("arrival").isNull() | F.col("departure").isNull()
@@ -140,7 +140,7 @@ def create_bookings(requests: DataFrame, customers: DataFrame, room_types: DataF
     nights = F.datediff(F.col("departure"), F.col("arrival"))
     rate = F.coalesce(F.col("rate"), list_price).cast(MONEY)
     discount = F.coalesce(F.col("discount"), F.lit(0))
-    quote = F.greatest(nights * rate - discount, F.lit(0)).cast(MONEY)
+    quote = F.greatest(nights * rate - discount, F.lit(0)).try_cast(MONEY)  # null if no price can be that high
     return with_outcome(out).select(
         "request_id", "outcome", "reason", "booking_code",
         accepted(next_id(bookings, "booking_id") + F.col("request_id")).alias("booking_id"),
@@ -458,7 +458,7 @@ def post_room_charges(requests: DataFrame, invoices: DataFrame, invoice_lines: D
         ("already_charged", F.col("_charged").isNotNull()),
     ]
     out = mark_duplicates(j.withColumn("reason", first_failure(checks)), "assignment_id")
-    amount = F.greatest(F.col("_nights") * F.col("_rate") - F.col("_discount"), F.lit(0)).cast(MONEY)
+    amount = F.greatest(F.col("_nights") * F.col("_rate") - F.col("_discount"), F.lit(0)).try_cast(MONEY)
     return with_outcome(out).select(
         "request_id", "invoice_id", "assignment_id", "outcome", "reason",
         F.col("_nights").cast("int").alias("nights"), accepted(amount).alias("amount"))
@@ -512,7 +512,7 @@ def post_service_usage(requests: DataFrame, assignments: DataFrame, booking_line
     return out.select(
         "request_id", "assignment_id", "service_id", "quantity", "outcome", "reason",
         accepted(F.col("invoice_id")).alias("invoice_id"), accepted(unit).alias("unit_price"),
-        accepted((unit * F.col("quantity")).cast(MONEY)).alias("amount"))
+        accepted((unit * F.col("quantity")).try_cast(MONEY)).alias("amount"))
 
 
 def service_line_rows(outcomes: DataFrame, invoice_lines: DataFrame) -> DataFrame:
@@ -552,7 +552,7 @@ def record_payments(requests: DataFrame, invoices: DataFrame, payment_methods: D
     return out.select(
         "request_id", "invoice_id", "method_id", "amount", "outcome", "reason",
         accepted(next_id(payments, "payment_id") + F.col("request_id")).alias("payment_id"),
-        accepted(F.when(F.col("tendered").isNotNull(), F.col("tendered") - F.col("amount"))).cast(MONEY)
+        accepted(F.when(F.col("tendered").isNotNull(), F.col("tendered") - F.col("amount"))).try_cast(MONEY)
         .alias("change"),
         "staff_id", "tendered", "txn_code", "requested_at")
 

@@ -1,26 +1,10 @@
-"""Failed desk commands labelled by cause and counted.
-
-Two sources of failure are labelled:
-
-* server-style error messages (free text), by the desk application's message rules, first
-  match winning -- see :func:`label_error_message`;
-* the reasons given by this library's command validators, mapped into the same label set.
-"""
+"""Failed desk commands labelled by their server error message and counted."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Reason codes of the validators that correspond to the desk application's error labels.
-REASON_LABELS = {
-    ("assign_room", "room_type_mismatch"): "room_type_mismatch",
-    ("create_invoice", "unknown_booking"): "unknown_booking",
-    ("post_service_usage", "no_invoice"): "no_invoice",
-    ("post_service_usage", "unknown_service"): "unknown_service",
-}
-
-
 def label_error_message(message: Column) -> Column:
     """Label a server error message.  Rules, first match winning:
 
@@ -50,23 +34,26 @@ def label_error_message(message: Column) -> Column:
     )
 
 
-def label_reason(command: Column, reason: Column) -> Column:
-    expr = F.when(reason == "permission_denied", "permission_denied")
-    for (cmd, rsn), label in REASON_LABELS.items():
-        expr = expr.when((command == cmd) & (reason == rsn), label)
-    return expr.otherwise("other")
-
+def error_breakdown(errors: DataFrame, requests: DataFrame) -> DataFrame:
+    """Count failed requests per command and label; each counts once, however often its error was delivered.
 
-def error_breakdown(failures: DataFrame) -> DataFrame:
-    """Count failures per command, reason and label.
-
-    ``failures`` has ``command``, ``reason`` and optionally ``message``; a message, when present,
-    is labelled by the message rules, otherwise the reason is mapped.
+    A failure whose request is unknown has a null command; a missing message is labelled ``other``.
     """
-    if "message" in failures.columns:
-        label = F.when(F.col("message").isNotNull(), label_error_message(F.col("message"))).otherwise(
-            label_reason(F.col("command"), F.col("reason")))
-    else:
-        label = label_reason(F.col("command"), F.col("reason"))
-    return failures.groupBy("command", "reason", label.alias("label")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("failures"))
+    commands = requests.select("request_id", "command").distinct()
+    failed = errors.select("request_id", "message").distinct().join(commands, "request_id", "left")
+    return failed.groupBy("command", label_error_message(F.col("message")).alias("label")).agg(
+        F.count(F.lit(1)).alias("failures"))
+
+
+ERROR_BREAKDOWN_SQL = """
+WITH e AS (SELECT DISTINCT request_id, message FROM command_errors),
+r AS (SELECT DISTINCT request_id, command FROM requests)
+SELECT command, CASE
+    WHEN lower(message) LIKE '%không đúng loại phòng%' OR lower(message) LIKE '%khong dung loai phong%' THEN 'room_type_mismatch'
+    WHEN message LIKE '%DatPhong%' OR message LIKE '%FOREIGN KEY%' THEN 'unknown_booking'
+    WHEN lower(message) LIKE '%hóa đơn%' OR lower(message) LIKE '%hoa don%' THEN 'no_invoice'
+    WHEN lower(message) LIKE '%dịch vụ%' OR lower(message) LIKE '%dich vu%' THEN 'unknown_service'
+    WHEN lower(message) LIKE '%permission%' OR lower(message) LIKE '%denied%' THEN 'permission_denied'
+    ELSE 'other' END AS label, COUNT(*) AS failures
+FROM e LEFT JOIN r USING (request_id) GROUP BY ALL
+"""

@@ -24,7 +24,7 @@ from staylytics.operators import availability
 from staylytics.operators import commands as C
 from staylytics.session import new_run_dir
 from staylytics.sources.schemas import SCHEMAS
-from staylytics.sources.sinks import write_batches
+from staylytics.sources.sinks import read_if_written, write_batches
 from staylytics.sources.tables import HotelTables, read_table
 
 APPENDED = ("customers", "booking_lines", "invoices", "invoice_lines", "payments", "workflow_events")
@@ -113,35 +113,25 @@ def _steps(state: DeskState, requests: DataFrame):
     ]
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        df.limit(1).count()
-        return df
-    except Exception:
-        return None
-
-
 def apply_desk_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply every day's desk requests in order; returns one row per distinct request with its
     command, outcome, reason and batch."""
     out = (out_dir or new_run_dir(spark, "apply_desk_requests")).rstrip("/")
     req_path = f"{out}/requests"
-    if _read_or_none(spark, req_path, SCHEMAS["requests"]) is None:
+    if read_if_written(spark, req_path, SCHEMAS["requests"]) is None:
         staged = HotelTables(spark, base_dir).requests.distinct()
         write_batches(staged, req_path)
     requests = spark.read.schema(SCHEMAS["requests"]).parquet(req_path)
     batch_ids = sorted(r["batch_id"] for r in requests.select("batch_id").distinct().collect())
 
     state = DeskState(spark, base_dir)
-    commits = _read_or_none(spark, f"{out}/commits", "batch_id bigint, table_name string, kind string")
+    commits = read_if_written(spark, f"{out}/commits", "batch_id bigint, table_name string, kind string")
     done = set()
     if commits is not None:
         done = {r["batch_id"] for r in commits.select("batch_id").distinct().collect()}
         # rebuild current tables: all committed deltas, and the latest committed snapshots
         for table in APPENDED:
-            delta = _read_or_none(spark, f"{out}/delta/{table}", _with_batch(table))
+            delta = read_if_written(spark, f"{out}/delta/{table}", _with_batch(table))
             if delta is not None:
                 rows = delta.join(commits.select("batch_id").distinct(), "batch_id", "left_semi")
                 state.tables[table] = state.tables[table].unionByName(rows.drop("batch_id"))
@@ -174,7 +164,7 @@ def apply_desk_requests(spark: SparkSession, base_dir: str, out_dir: str | None
             state.replace(table, spark.read.schema(SCHEMAS[table]).parquet(path))
             written.append((batch, table, "snapshot"))
         for table in APPENDED:
-            delta = _read_or_none(spark, f"{out}/delta/{table}", _with_batch(table))
+            delta = read_if_written(spark, f"{out}/delta/{table}", _with_batch(table))
             base = read_table(spark, base_dir, table)
             if delta is not None:
                 base = base.unionByName(delta.where(F.col("batch_id") <= F.lit(batch)).drop("batch_id"))

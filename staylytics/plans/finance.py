@@ -60,7 +60,10 @@ def suggested_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recent_invoices(spark: SparkSession, base_dir: str, n: int = RECENT_INVOICES) -> DataFrame:
     """The newest invoices with totals and status."""
-    return billing.recent_invoices(_summary(HotelTables(spark, base_dir)), n)
+    t = HotelTables(spark, base_dir)
+    newest = t.invoices.orderBy(*billing.newest_invoice_order()).limit(n)  # only their lines are totalled
+    return billing.recent_invoices(
+        billing.invoice_summary(newest, t.invoice_lines, t.payments, t.bookings, prune_to_invoices=True), n)
 
 
 def format_export(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylytics.operators import audit, billing, customers, search
+from staylytics.session import new_run_dir
+from staylytics.sources.sinks import read_if_written
 from staylytics.sources.tables import HotelTables
 
 GUEST_KEYWORD = "kiều"
@@ -41,14 +43,24 @@ def keyword_filter(spark: SparkSession, base_dir: str, keyword: str = CUSTOMER_K
 def invoice_search(spark: SparkSession, base_dir: str, keyword: str = INVOICE_KEYWORD, limit: int = 300) -> DataFrame:
     """Newest invoices (capped first) filtered by a keyword pattern."""
     t = HotelTables(spark, base_dir)
-    recent = billing.recent_invoices(billing.invoice_summary(t.invoices, t.invoice_lines, t.payments, t.bookings),
-                                     limit)
+    newest = t.invoices.orderBy(*billing.newest_invoice_order()).limit(limit)  # only their lines are totalled
+    recent = billing.recent_invoices(
+        billing.invoice_summary(newest, t.invoice_lines, t.payments, t.bookings, prune_to_invoices=True), limit)
     return search.invoice_search(recent, keyword)
 
 
-def audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit rows of every desk command."""
-    return audit.audit_trail(HotelTables(spark, base_dir).requests)
+def audit_trail(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Append the audit rows of every desk command to the audit table and return it.
+
+    Rows whose id the table holds already are not written again, so a rerun with the same ``target`` adds nothing.
+    """
+    target = target or f"{new_run_dir(spark, 'audit_trail')}/audit"
+    rows = audit.audit_trail(HotelTables(spark, base_dir).requests)
+    stored = read_if_written(spark, target, rows.schema)
+    if stored is not None:
+        rows = rows.join(stored.select("audit_id"), "audit_id", "left_anti")
+    rows.write.mode("append").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def recent_audit(spark: SparkSession, base_dir: str, n: int = 500) -> DataFrame:

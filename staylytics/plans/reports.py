@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylytics.operators import access, availability, billing, errors
-from staylytics.operators import commands as C
-from staylytics.operators.ordering import top_n
+from staylytics.operators import billing, errors
 from staylytics.session import new_run_dir
 from staylytics.sources.sinks import RunWriter
 from staylytics.sources.tables import HotelTables
 
 DASHBOARD_INVOICES = 250
 DASHBOARD_PAYMENTS = 200
-DASHBOARD_DEBTS = 200
 
 DASHBOARD_COLUMNS = ["section", "position", "label", "amount", "detail"]
 
@@ -37,7 +34,7 @@ def finance_dashboard(spark: SparkSession, base_dir: str, out_dir: str | None =
     * ``month``          -- amount billed per month of issue;
     * ``recent_invoice`` -- the 250 newest invoices (amount = balance, detail = status);
     * ``recent_payment`` -- the 200 newest payments (detail = method);
-    * ``open_debt``      -- the 200 newest invoices still owing (amount = balance).
+    * ``open_debt``      -- every invoice still owing, newest first (amount = balance).
     """
     t = HotelTables(spark, base_dir)
     writer = RunWriter(spark, out_dir or new_run_dir(spark, "finance_dashboard"))
@@ -51,8 +48,7 @@ def finance_dashboard(spark: SparkSession, base_dir: str, out_dir: str | None =
     recent = billing.recent_invoices(summary, DASHBOARD_INVOICES)
     payments = billing.recent_payments(billing.payment_details(t.payments, t.invoices, t.payment_methods),
                                        DASHBOARD_PAYMENTS)
-    debts = top_n(
-        summary.where(F.coalesce(F.col("balance"), F.lit(0)) > 0), DASHBOARD_DEBTS, billing.newest_invoice_order())
+    debts = billing.open_debts(summary)
     sections = [
         _section(kpi_rows, "kpi", F.col("r.p"), F.col("r.k"), F.col("r.v")),
         _section(months, "month", F.dense_rank().over(Window.orderBy("month")), F.col("month"),
@@ -70,31 +66,7 @@ def finance_dashboard(spark: SparkSession, base_dir: str, out_dir: str | None =
     return writer.read("dashboard")
 
 
-def desk_failures(t: HotelTables) -> DataFrame:
-    """Every failed desk request: validator rejects of all ten commands, plus requests whose
-    user's role does not open the command's page."""
-    stays = availability.blocking_stays(t.assignments, t.booking_lines, t.bookings)
-    outcomes = [
-        ("create_customer", C.create_customers(t.requests, t.customers)),
-        ("create_booking", C.create_bookings(t.requests, t.customers, t.room_types, t.bookings, t.booking_lines)),
-        ("assign_room", C.assign_rooms(t.requests, t.booking_lines, t.bookings, t.rooms, t.assignments, stays)),
-        ("cancel_booking", C.cancel_bookings(t.requests, t.bookings, t.booking_lines, t.assignments)),
-        ("check_in", C.check_in(t.requests, t.assignments)),
-        ("check_out", C.check_out(t.requests, t.assignments, t.booking_lines, t.invoices, t.invoice_lines,
-                                  t.payments)),
-        ("create_invoice", C.create_invoices(t.requests, t.bookings, t.invoices)),
-        ("post_room_charge", C.post_room_charges(t.requests, t.invoices, t.invoice_lines, t.assignments,
-                                                 t.booking_lines, t.bookings, t.room_types)),
-        ("post_service_usage", C.post_service_usage(t.requests, t.assignments, t.booking_lines, t.invoices,
-                                                    t.invoice_lines, t.services)),
-        ("record_payment", C.record_payments(t.requests, t.invoices, t.payment_methods, t.payments)),
-    ]
-    rejects = C.union_all([C.rejected_requests(o, cmd) for cmd, o in outcomes])
-    roles = access.role_access(access.effective_roles(t.requests))
-    denied = access.denied_requests(t.requests, roles).select("request_id", "command", "reason")
-    return rejects.unionByName(denied)
-
-
 def error_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Failed desk requests per command, reason and label."""
-    return errors.error_breakdown(desk_failures(HotelTables(spark, base_dir)))
+    """Failed desk requests per command and cause, from the database server's error log."""
+    t = HotelTables(spark, base_dir)
+    return errors.error_breakdown(t.command_errors, t.requests)

@@ -57,4 +57,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "requests": _schema(
         ("request_id", ID), ("batch_id", ID), ("requested_at", TS), ("user_name", T.StringType()),
         ("roles", T.ArrayType(T.StringType())), ("command", T.StringType()), ("payload", T.StringType())),
+    "command_errors": _schema(("request_id", ID), ("failed_at", TS), ("message", T.StringType())),
 }

@@ -8,12 +8,28 @@ output committer (files appear only when the job commits).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 COMMIT_MARKER = "_COMMITTED"
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there.
+
+    Only a missing path counts as never written; any other failure to read is raised, so that a
+    writer never takes a table it can't read for an empty one.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class RunWriter:
     """Writes the tables of one command run under ``run_dir``."""
 
@@ -40,18 +56,23 @@ class RunWriter:
         marker.coalesce(1).write.mode("overwrite").parquet(self.path(COMMIT_MARKER))
 
     def is_committed(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path(COMMIT_MARKER)).limit(1).count()
-            return True
-        except Exception:
-            return False
+        return read_if_written(self.spark, self.path(COMMIT_MARKER), "table_name string") is not None
+
+
+def committed_rows(table: DataFrame, run_dirs: list[str], name: str) -> DataFrame:
+    """``table`` together with the rows named ``name`` that committed runs added; other runs stay unseen."""
+    for run_dir in run_dirs:
+        run = RunWriter(table.sparkSession, run_dir)
+        if run.is_committed():
+            table = table.unionByName(run.read(name))
+    return table
 
 
 def write_batches(df: DataFrame, target: str, partition_col: str = "batch_id") -> None:
     """Write rows into a table partitioned by ``partition_col``, replacing only the partitions
     present in ``df`` (dynamic partition overwrite), so re-running a batch is idempotent and
-    never touches other batches."""
-    (df.repartition(partition_col).write.mode("overwrite")
+    never touches other batches.  A large batch is written by several tasks."""
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
 
 

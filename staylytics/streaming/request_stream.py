@@ -6,8 +6,9 @@ the rest against the stored requests of the same ``batch_id`` partitions (only t
 partitions are read), and appends what is new.  A micro-batch replayed after a failure finds
 its rows already stored and appends nothing, so restarts never double count.
 
-Counts per (batch_id, command) are recomputed for the batches a micro-batch touched and
-written with dynamic partition overwrite, replacing only those days.
+Counts per (batch_id, command) are recomputed for every day the micro-batch holds, new rows or
+not, and written with dynamic partition overwrite, replacing only those days.  A replay after a stop
+between the two writes therefore completes the counts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylytics.sources.schemas import SCHEMAS
+from staylytics.sources.sinks import read_if_written
 
 STORED_COLUMNS = ["request_id", "batch_id", "requested_at", "user_name", "roles", "command", "payload"]
 COUNT_SCHEMA = "command string, requests bigint, first_at timestamp_ntz, last_at timestamp_ntz, batch_id bigint"
@@ -29,25 +31,24 @@ class RequestIntakeSink:
         self.requests_path = f"{out_dir}/requests"
         self.counts_path = f"{out_dir}/command_counts"
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(SCHEMAS["requests"]).parquet(self.requests_path)
-        except Exception:
-            return None
+    def _stored(self, spark: SparkSession, days: list[int]) -> DataFrame | None:
+        """Stored requests of some days; the literal days let the scan skip all other partitions."""
+        stored = read_if_written(spark, self.requests_path, SCHEMAS["requests"])
+        return stored if stored is None else stored.where(F.col("batch_id").isin(days))
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.select(*STORED_COLUMNS).distinct()
-        stored = self._stored(spark)
+        days = [r[0] for r in batch.select("batch_id").distinct().collect()]
+        if not days:
+            return
+        stored = self._stored(spark, days)
         if stored is not None:
-            days = fresh.select("batch_id").distinct()
-            seen = stored.join(days, "batch_id", "left_semi").select("batch_id", "request_id")
-            fresh = fresh.join(seen, ["batch_id", "request_id"], "left_anti")
+            fresh = fresh.join(stored.select("batch_id", "request_id"), ["batch_id", "request_id"], "left_anti")
         fresh = fresh.checkpoint(eager=True)
-        fresh.repartition("batch_id").write.mode("append").partitionBy("batch_id").parquet(self.requests_path)
-        days = fresh.select("batch_id").distinct()
+        fresh.hint("rebalance", "batch_id").write.mode("append").partitionBy("batch_id").parquet(self.requests_path)
         counts = (
-            self._stored(spark).join(days, "batch_id", "left_semi")
+            self._stored(spark, days)
             .groupBy("batch_id", "command")
             .agg(F.count(F.lit(1)).alias("requests"), F.min("requested_at").alias("first_at"),
                  F.max("requested_at").alias("last_at"))

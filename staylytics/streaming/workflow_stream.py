@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylytics.operators.workflow import latest_per_step, status_from_latest
 from staylytics.sources.schemas import SCHEMAS
+from staylytics.sources.sinks import read_if_written
 
 # Hash buckets of workflow_id in the sink tables.  A micro-batch rewrites only the buckets its
 # changed workflows fall in, so more buckets mean smaller rewrites for small micro-batches.
@@ -44,33 +45,29 @@ class WorkflowStatusSink:
         self.status_path = f"{out_dir}/status"
         self.buckets = buckets
 
-    def _read(self, spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            return None
-
     def __call__(self, changed: DataFrame, epoch_id: int) -> None:
         spark = changed.sparkSession
         changed = changed.withColumn("bucket", _bucket(self.buckets))
-        buckets = changed.select("bucket").distinct()
+        buckets = [r[0] for r in changed.select("bucket").distinct().collect()]  # literals let the scan skip the others
+        if not buckets:
+            return
         latest_schema = ("workflow_id bigint, step string, ts timestamp_ntz, event_id bigint, booking_id bigint, "
                          "assignment_id bigint, invoice_id bigint, payload string, bucket int")
-        old = self._read(spark, self.latest_path, latest_schema)
+        old = read_if_written(spark, self.latest_path, latest_schema)
         merged = changed.select(*LATEST_COLUMNS, "bucket")
         if old is not None:
-            merged = merged.unionByName(old.join(buckets, "bucket", "left_semi"))
+            merged = merged.unionByName(old.where(F.col("bucket").isin(buckets)))
         best = F.max(F.struct("ts", "event_id", "booking_id", "assignment_id", "invoice_id", "payload")).alias("e")
         merged = merged.groupBy("bucket", "workflow_id", "step").agg(best).select(
             "workflow_id", "step", "e.ts", "e.event_id", "e.booking_id", "e.assignment_id", "e.invoice_id",
             "e.payload", "bucket")
         # materialise before overwriting the partitions it was read from
         merged = merged.checkpoint(eager=True)
-        # one writer per bucket: rows are clustered by bucket before the partitioned write
-        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # rows are clustered by bucket before the partitioned write; a large bucket takes several tasks
+        (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.latest_path))
         status = status_from_latest(merged.drop("bucket")).withColumn("bucket", _bucket(self.buckets))
-        (status.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (status.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.status_path))
 
     def status(self, spark: SparkSession) -> DataFrame:

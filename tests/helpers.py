@@ -12,7 +12,7 @@ import pandas as pd
 
 HOTEL_TABLES = [
     "room_types", "services", "payment_methods", "customers", "rooms", "bookings", "booking_lines", "assignments",
-    "invoices", "invoice_lines", "payments", "workflow_events", "requests",
+    "invoices", "invoice_lines", "payments", "workflow_events", "requests", "command_errors",
 ]
 
 
