@@ -60,7 +60,7 @@ def learn_topics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bound_batches(docs.sparkSession)
     share = min(1.0, sample_rows / max(1, docs.count()))
     some = docs.where(F.col(text_col) != "").where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = some.select(F.col(text_col).alias("text")).repartition(1).mapInArrow(learn, "centre array<double>").collect()
+    found = some.select(F.col(text_col).alias("text")).repartition(1).sortWithinPartitions(F.xxhash64("text")).mapInArrow(learn, "centre array<double>").collect()
     return np.array([r.centre for r in found]) if found else np.zeros((topics, _DIMENSIONS))
 
 

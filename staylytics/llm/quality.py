@@ -98,7 +98,7 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "label")
     bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label is not null")
     weights = np.zeros((1 << BUCKET_BITS) + 1, np.float32)
-    for bucket, weight in rows.repartition(1).mapInArrow(_learn, "bucket array<long>, weight array<double>").collect():
+    for bucket, weight in rows.repartition(1).sortWithinPartitions(F.xxhash64("text", "label")).mapInArrow(_learn, "bucket array<long>, weight array<double>").collect():
         weights[bucket] = weight
     return weights
 
