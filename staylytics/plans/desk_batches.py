@@ -42,7 +42,7 @@ class DeskState:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         t = HotelTables(spark, base_dir)
-        self.tables = {name: read_table(spark, base_dir, name) for name in SCHEMAS if name != "requests"}
+        self.tables = {name: read_table(spark, base_dir, name) for name in SCHEMAS if name not in ("requests", "command_errors")}
         self.requests_schema = t.requests.schema
         self.new_rows: dict[str, DataFrame] = {}
 
