@@ -29,6 +29,7 @@ from staylytics.llm.word_tokens import encoder
 LONG_SENTENCE, STEP = 32, 16
 SENTENCE_PENALTY, INSIDE_PENALTY = 2, 8  # in tokens of padding; a cut between documents is free
 BLOCK_TOKENS = 1 << 20
+CHUNK_BYTES = 1 << 20  # of text encoded at once
 
 
 def cut_places(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +114,7 @@ def _packer(vocabulary: str, end_id: int, capacity: int) -> Callable[[Iterator[p
 
         for batch in batches:
             keys = batch.column("id") if keys is None else pa.concat_arrays([keys, batch.column("id")])
-            for chunk in text_chunks(batch.column("text")):
+            for chunk in text_chunks(batch.column("text"), CHUNK_BYTES):
                 new, n = words.encode([t.decode() for t in chunk])
                 ids = np.concatenate([ids, np.insert(new, np.cumsum(n), end_id).astype(np.uint32)])
                 tokens = np.concatenate([tokens, n + 1])

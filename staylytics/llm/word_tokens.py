@@ -1,9 +1,10 @@
 """Token ids of whole texts for vocabularies that drop white space, with a cache of words.
 
 Such a tokenizer gives a text the ids of its words in turn, so each distinct word is encoded once.
-Words end at spaces and line breaks; what follows plain letters is cut off too unless it is an apostrophe, since
-the vocabulary's own split does the same.  Words of plain letters alone are one piece to that split
-and go straight to the vocabulary's merges, which give the same ids in a third of the time.
+Words end at spaces and line breaks, around each digit and where letters meet punctuation, since
+the vocabulary's own split does the same.  They are found in the bytes of many texts at once, and Arrow numbers
+the distinct ones.  Words of plain letters alone are one piece to the vocabulary's split and go
+straight to its merges, which give the same ids in a third of the time.
 """
 
 from __future__ import annotations
@@ -13,12 +14,37 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 250_000
-_WORDS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-&(-/:-@[-`{-~])|[^ \n]+")
 _PLAIN = re.compile(r"[a-zà-öø-ÿ]+")
 
+_LETTER, _DIGIT, _MARK, _QUOTE = 1, 2, 3, 4  # classes of bytes; no word ends beside a byte of class 0
+_CLASS = np.zeros(256, np.uint8)
+_CLASS[33:127] = _MARK
+_CLASS[[c for c in range(128) if chr(c).isalpha()]] = _LETTER
+_CLASS[48:58] = _DIGIT
+_CLASS[ord("'")] = _QUOTE  # may belong to the letters after it, as in 's
+_CLASS[ord("|")] = 0  # special tokens are written <|name|>
+_CUT = np.zeros((5, 5), bool)  # whether a word ends between two classes
+_CUT[_DIGIT, 1:] = _CUT[1:, _DIGIT] = True
+_CUT[_LETTER, [_MARK, _QUOTE]] = _CUT[_MARK, _LETTER] = True
+
+
+def split_words(data: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words in UTF-8 bytes, and where each begins."""
+    kind = _CLASS[data]
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1  # second bytes of À to ÿ, of which × and ÷ are no letters
+    kind[accented[(data[accented] != 0x97) & (data[accented] != 0xB7)]] = _LETTER
+    inside = (data != 32) & (data != 10)
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | _CUT.ravel()[kind[:-1] * 5 + kind[1:]]
+    begins = np.flatnonzero(begins)
+    lengths = np.add.reduceat(inside, begins, dtype=np.int64) if len(begins) else begins
+    buffers = [None, pa.py_buffer(np.cumsum(np.append(0, lengths))), pa.py_buffer(data[inside])]
+    return pa.Array.from_buffers(pa.large_string(), len(begins), buffers), begins
+
 
 class WordEncoder:
     def __init__(self, vocabulary: str) -> None:
@@ -50,16 +76,20 @@ class WordEncoder:
         """All ids one after another, and the number of ids of each text."""
         if len(self.place) > CACHED_WORDS:
             self.clear()
-        # the vocabulary is lower case; the two exceptions are texts whose meaning that would change
-        words = [_WORDS.findall(t if "Σ" in t or "<|" in t else t.lower()) for t in texts]
-        if new := list(set().union(*words) - self.place.keys()):
+        # the vocabulary is lower case; the exceptions are texts whose meaning that would change
+        parts = [(t if "Σ" in t or "İ" in t or "<|" in t else t.lower()).encode() for t in texts]
+        words, begins = split_words(np.frombuffer(b"\n".join(parts), np.uint8))
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in distinct if w not in self.place]:
             self._add(new)
-        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
+        at = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         begin, length = self.begin[at], self.begin[at + 1] - self.begin[at]
         ends = np.cumsum(length)
         total = int(ends[-1]) if len(ends) else 0
         ids = self.ids[np.repeat(begin - (ends - length), length) + np.arange(total)]
-        per_text = np.diff(np.concatenate([[0], ends])[np.cumsum([0, *map(len, words)])])
+        text_ends = np.cumsum([len(p) + 1 for p in parts])
+        per_text = np.diff(np.concatenate([[0], ends])[np.searchsorted(begins, text_ends)], prepend=0)
         return ids, per_text
 
 

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from staylytics.llm import exact_copies, language, licenses, mixing, nearest, packing, quality, repeats, simhash, url_rules
 from staylytics.llm.graph import components
+from staylytics.llm.word_tokens import WordEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score int, row string, id string, digest string"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -126,6 +127,16 @@ def test_repeated_strings_equal_brute_force(docs, no_docs, rows):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_words_encoded_apart_give_the_ids_of_whole_texts():
+    encode = WordEncoder(open(VOCABULARY, encoding="utf-8").read())
+    draw = random.Random(5)
+    pieces = [*"aabcstreml'''123,.|<>()!-_ \n\t\r\u00a0éàÀ×÷ßΣσİı中ж😀½=", "\u0301", "<|endoftext|>", "'s", "'LL"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(3000)]  # made up for the test
+    ids, counts = encode.encode(texts)
+    expected = [t.ids for t in encode.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_packed_pieces_rebuild_every_document(docs, no_docs, rows):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     expected = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes() for _, t in rows]
