@@ -60,6 +60,17 @@ CANONICAL_ROOM_TYPES = [
     "suite",
 ]
 
+# Names of payment methods used when their table is empty, by id from 1.
+DEFAULT_PAYMENT_METHODS = [
+    "Tiền mặt", "Chuyển khoản", "QR Banking", "Thẻ tín dụng", "Thẻ ghi nợ", "Ví điện tử", "VNPay", "Momo", "ZaloPay", "Khác",
+]
+
+# Names of booking sources, by id from 1; they have no table.
+BOOKING_SOURCES = [
+    "Lễ tân / Trực tiếp", "Website", "Booking.com", "Agoda", "Traveloka", "Expedia", "Công ty / Corporate",
+    "Đại lý du lịch", "Facebook / Social", "Điện thoại",
+]
+
 # Default service list: id, name, list price in dong.
 DEFAULT_SERVICES = [
     (1, "Nước suối Lavie 500ml", 15000),
@@ -151,6 +162,16 @@ def default_capacity(room_type_id: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), room_type_id.cast("bigint"))
 
 
+def booking_source_name(source_id: Column) -> Column:
+    """Name of a booking source id 1-10, else null."""
+    pairs = [F.lit(v) for sid, name in enumerate(BOOKING_SOURCES, 1) for v in (sid, name)]
+    return F.try_element_at(F.create_map(*pairs), source_id.cast("int"))
+
+
+def default_payment_methods(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(list(enumerate(DEFAULT_PAYMENT_METHODS, 1)), "method_id long, method_name string")
+
+
 def default_room_types(spark: SparkSession) -> DataFrame:
     rows = [(rid, name, guests, Decimal(price)) for rid, name, guests, price in DEFAULT_ROOM_TYPES]
     return spark.createDataFrame(rows, SCHEMAS["room_types"])

@@ -78,9 +78,9 @@ def paid_totals(payments: DataFrame, invoice_ids: DataFrame | None = None) -> Da
     )
 
 
-def invoice_summary(invoices: DataFrame, invoice_lines: DataFrame, payments: DataFrame,
-                    bookings: DataFrame, prune_to_invoices: bool = False) -> DataFrame:
-    """One row per invoice: totals, due, paid, balance, status and booking code.
+def invoice_totals(invoices: DataFrame, invoice_lines: DataFrame, payments: DataFrame,
+                   prune_to_invoices: bool = False) -> DataFrame:
+    """One row per invoice: totals, due, paid, balance and status, with its ``booking_id``.
 
     ``prune_to_invoices=True`` first semi-joins lines and payments to the given invoices; use it
     when ``invoices`` is a selective slice (one month or year) so only its lines are aggregated.
@@ -91,13 +91,12 @@ def invoice_summary(invoices: DataFrame, invoice_lines: DataFrame, payments: Dat
     room = F.coalesce(F.col("room_total"), F.lit(0))
     service = F.coalesce(F.col("service_total"), F.lit(0))
     amount_paid = F.coalesce(F.col("amount_paid"), F.lit(0))
-    out = (
+    return (
         invoices.select("invoice_id", "invoice_no", "booking_id", "issued_at")
         .join(lines, "invoice_id", "left")
         .join(paid, "invoice_id", "left")
-        .join(bookings.select("booking_id", "booking_code"), "booking_id", "left")
         .select(
-            "invoice_id", "invoice_no", "booking_code", "issued_at",
+            "invoice_id", "invoice_no", "booking_id", "issued_at",
             _money(room).alias("room_total"),
             _money(service).alias("service_total"),
             _money(room + service).alias("amount_due"),
@@ -109,7 +108,16 @@ def invoice_summary(invoices: DataFrame, invoice_lines: DataFrame, payments: Dat
             F.when(F.col("balance") <= 0, "paid").when(F.col("amount_paid") > 0, "partial").otherwise("unpaid"),
         )
     )
-    return out.select(*SUMMARY_COLUMNS)
+
+
+def invoice_summary(invoices: DataFrame, invoice_lines: DataFrame, payments: DataFrame,
+                    bookings: DataFrame, prune_to_invoices: bool = False) -> DataFrame:
+    """``invoice_totals`` with the booking's code in place of its id.
+
+    Reports that don't show the code start from ``invoice_totals`` and leave ``bookings`` unread.
+    """
+    totals = invoice_totals(invoices, invoice_lines, payments, prune_to_invoices)
+    return totals.join(bookings.select("booking_id", "booking_code"), "booking_id", "left").select(*SUMMARY_COLUMNS)
 
 
 INVOICE_SUMMARY_SQL = """

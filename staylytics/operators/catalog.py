@@ -25,7 +25,7 @@ UNKNOWN_TYPE_NAME = "Loại phòng"
 UNKNOWN_ROOM_STATUS = "Còn phòng"
 
 
-def _with_fallback(actual: DataFrame, defaults: DataFrame) -> DataFrame:
+def with_fallback(actual: DataFrame, defaults: DataFrame) -> DataFrame:
     """``actual`` tagged 'actual' if it has any row, else ``defaults`` tagged 'fallback'.
 
     The emptiness test is an uncorrelated EXISTS subquery, evaluated once by Spark.
@@ -37,7 +37,7 @@ def _with_fallback(actual: DataFrame, defaults: DataFrame) -> DataFrame:
 
 def catalog_with_fallback(room_types: DataFrame, defaults: DataFrame) -> DataFrame:
     """The room type catalogue, or the ten default types when the table is empty."""
-    return _with_fallback(room_types, defaults).select(
+    return with_fallback(room_types, defaults).select(
         "room_type_id", "room_type_name", "max_guests", "list_price", "origin")
 
 
@@ -49,7 +49,7 @@ SELECT room_type_id, room_type_name, max_guests, list_price, 'actual' AS origin
 def service_catalog(services: DataFrame, defaults: DataFrame) -> DataFrame:
     """Priced service list: the table's rows with a null price read as 0, or the default list
     of 60 services when the table is empty."""
-    return _with_fallback(services, defaults).select(
+    return with_fallback(services, defaults).select(
         "service_id", "service_name", F.coalesce(F.col("list_price"), F.lit(0)).cast("decimal(18,2)").alias("price"))
 
 

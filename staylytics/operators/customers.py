@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylytics.operators.components import components
 from staylytics.operators.ordering import top_n
 
 CUSTOMER_COLUMNS = ["customer_id", "full_name", "phone", "email", "id_document", "nationality"]
@@ -88,3 +89,34 @@ WITH customers_in AS (SELECT * FROM customers ORDER BY customer_id DESC LIMIT 30
 m AS (""" + MASKED_SQL + """)
 SELECT CAST(row_number() OVER (ORDER BY customer_id DESC) AS BIGINT) AS rank, * FROM m
 """
+
+
+def duplicate_guests(customers: DataFrame) -> DataFrame:
+    """The guest behind each customer record: records linked by phone, email or identity document,
+    directly or through others, are one guest, named by the lowest customer id.
+
+    Every record is linked to the first one with the same value, never to all of them, so a value
+    shared by very many records costs one link each.
+    """
+    phone = F.regexp_replace(F.regexp_replace(F.trim("phone"), r"^\+84", "0"), "[^0-9]", "")
+    contacts = F.array(*(F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in (
+        ("phone", phone), ("email", F.lower(F.trim("email"))), ("document", F.lower(F.trim("id_document"))))))
+    held = customers.select("customer_id", F.inline(contacts)).where("value != ''")
+    first = held.groupBy("kind", "value").agg(F.min("customer_id").alias("b"))
+    found = components(held.join(first, ["kind", "value"]).select(F.col("customer_id").alias("a"), "b"))
+    guests = found.groupBy("component").agg(F.min("node").alias("guest_id"), F.count(F.lit(1)).alias("records"))
+    of_guest = found.join(guests, "component").select(F.col("node").alias("customer_id"), "guest_id", "records")
+    return customers.select("customer_id").join(of_guest, "customer_id", "left").select(
+        "customer_id", F.coalesce("guest_id", "customer_id").alias("guest_id"), F.coalesce("records", F.lit(1)).alias("records"))
+
+
+DUPLICATE_GUESTS_SQL = """
+WITH RECURSIVE held AS (
+  SELECT customer_id, 'p' || regexp_replace(regexp_replace(trim(phone), '^\\+84', '0'), '[^0-9]', '', 'g') AS value FROM customers
+  UNION ALL SELECT customer_id, 'e' || lower(trim(email)) FROM customers
+  UNION ALL SELECT customer_id, 'd' || lower(trim(id_document)) FROM customers),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM held a JOIN held b ON a.value = b.value WHERE length(a.value) > 1),
+reach AS (SELECT customer_id AS a, customer_id AS b FROM customers
+          UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b)
+SELECT a AS customer_id, MIN(b) AS guest_id, COUNT(*) AS records FROM reach GROUP BY a
+"""

@@ -8,6 +8,7 @@
   the numbering and the per-partition counts see the same partitions, and each row's rank is
   its position inside its partition plus the number of rows in earlier partitions (a table with
   one row per partition, broadcast).
+* ``running`` numbers and totals the rows of each group in order, however large a group is.
 * ``small`` and ``KeyScope`` broadcast only frames that pass a row-count check; larger ones
   join by shuffle.
 """
@@ -52,6 +53,28 @@ def ranked(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFr
     return out.drop(rid, pid, "__offset")
 
 
+def running(df: DataFrame, key: str, order: list[Column], amount: str) -> DataFrame:
+    """Each row's ``position`` (from 1) and ``total`` of ``amount`` so far among the rows of its ``key``.
+
+    Rows are range-partitioned by key and ``order`` (a total order within a key), so a key with
+    very many rows spreads over several partitions.  Windows run inside a partition; what a key
+    gathered in earlier partitions is added from one small row per key and partition.
+    """
+    shared_dir(df.sparkSession)  # ensures the checkpoint folder is configured
+    part = "__part"
+    rows = df.orderBy(key, *order).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(part, key).agg(F.count(F.lit(1)).alias("__n"), F.sum(amount).alias("__sum")).select(
+        part, key, F.sum("__n").over(earlier).alias("__n"), F.sum("__sum").over(earlier).alias("__sum"))
+    so_far = Window.partitionBy(part, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn("position", F.row_number().over(Window.partitionBy(part, key).orderBy(*order))).withColumn(
+        "total", F.sum(amount).over(so_far))
+    return local.join(before, [part, key]).withColumns({
+        "position": F.col("position") + F.coalesce("__n", F.lit(0)),
+        "total": F.col("total") + F.coalesce("__sum", F.lit(0)),
+    }).drop(part, "__n", "__sum")
+
+
 def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast-hint ``df`` only when it holds at most ``max_rows`` rows.
 

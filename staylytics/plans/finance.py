@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.operators import billing
+from staylytics.functions.defaults import default_payment_methods
+from staylytics.operators import billing, ledger
 from staylytics.sources.tables import HotelTables
 
 REPORT_YEAR = 2024
@@ -21,6 +22,10 @@ def _summary(t: HotelTables) -> DataFrame:
     return billing.invoice_summary(t.invoices, t.invoice_lines, t.payments, t.bookings)
 
 
+def _totals(t: HotelTables) -> DataFrame:
+    return billing.invoice_totals(t.invoices, t.invoice_lines, t.payments)
+
+
 def invoice_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per invoice totals, due, paid, balance, status and booking code."""
     return _summary(HotelTables(spark, base_dir))
@@ -28,12 +33,12 @@ def invoice_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def invoice_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoice count and totals due, paid and outstanding."""
-    return billing.invoice_kpis(_summary(HotelTables(spark, base_dir)))
+    return billing.invoice_kpis(_totals(HotelTables(spark, base_dir)))
 
 
 def revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amount billed per month of issue."""
-    return billing.revenue_by_month(_summary(HotelTables(spark, base_dir)))
+    return billing.revenue_by_month(_totals(HotelTables(spark, base_dir)))
 
 
 def revenue_report(spark: SparkSession, base_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -44,8 +49,8 @@ def revenue_report(spark: SparkSession, base_dir: str, year: int = REPORT_YEAR)
     """
     t = HotelTables(spark, base_dir)
     invoices = billing.issued_in_year(t.invoices, year)
-    summary = billing.invoice_summary(invoices, t.invoice_lines, t.payments, t.bookings, prune_to_invoices=True)
-    return billing.revenue_report(summary, year)
+    return billing.revenue_report(
+        billing.invoice_totals(invoices, t.invoice_lines, t.payments, prune_to_invoices=True), year)
 
 
 def open_debts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def open_debts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def suggested_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amount the cashier should collect per invoice."""
-    return billing.suggested_payments(_summary(HotelTables(spark, base_dir)))
+    return billing.suggested_payments(_totals(HotelTables(spark, base_dir)))
 
 
 def recent_invoices(spark: SparkSession, base_dir: str, n: int = RECENT_INVOICES) -> DataFrame:
@@ -68,7 +73,7 @@ def recent_invoices(spark: SparkSession, base_dir: str, n: int = RECENT_INVOICES
 
 def format_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Money text and label columns of an invoice export."""
-    return billing.format_export(_summary(HotelTables(spark, base_dir)))
+    return billing.format_export(_totals(HotelTables(spark, base_dir)))
 
 
 def payment_details(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,4 +134,22 @@ AGING_AS_OF = date(2025, 1, 1)
 
 def receivables_aging(spark: SparkSession, base_dir: str, as_of: date = AGING_AS_OF) -> DataFrame:
     """Open balances by days since issue."""
-    return billing.receivables_aging(_summary(HotelTables(spark, base_dir)), as_of)
+    return billing.receivables_aging(_totals(HotelTables(spark, base_dir)), as_of)
+
+
+def guest_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every guest's invoices and payments in time order with a running balance."""
+    t = HotelTables(spark, base_dir)
+    return ledger.guest_statements(t.invoices, t.invoice_lines, t.payments, t.bookings)
+
+
+def channel_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings, room-nights and money per arrival month and booking source."""
+    t = HotelTables(spark, base_dir)
+    return ledger.channel_report(t.bookings, t.booking_lines, _totals(t))
+
+
+def daily_takings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Money taken per day, cashier and payment method."""
+    t = HotelTables(spark, base_dir)
+    return ledger.daily_takings(t.payments, t.payment_methods, default_payment_methods(spark))

@@ -25,6 +25,11 @@ def customer_search(spark: SparkSession, base_dir: str, keyword: str = GUEST_KEY
     return customers.customer_search(HotelTables(spark, base_dir).customers, keyword)
 
 
+def duplicate_guests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer records that belong to one guest entered several times."""
+    return customers.duplicate_guests(HotelTables(spark, base_dir).customers)
+
+
 def customer_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of registered guests."""
     return customers.customer_count(HotelTables(spark, base_dir).customers)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylytics.functions.defaults import default_room_types, default_services
-from staylytics.operators import availability, catalog, search, stays
+from staylytics.operators import availability, catalog, room_plan, search, stays
 from staylytics.sources.tables import HotelTables
 
 SEARCH_ROOM_TYPE = 3
@@ -55,7 +56,13 @@ def candidate_rooms(spark: SparkSession, base_dir: str, window: tuple[date, date
     t = HotelTables(spark, base_dir)
     waiting = availability.arriving_between(
         availability.unassigned_lines(t.booking_lines, t.bookings, t.assignments), *window)
-    return availability.candidate_rooms(waiting, t.rooms, _stays(t))
+    return availability.candidate_rooms(waiting, t.rooms, _stays(t).where(F.col("end") > F.lit(window[0]).cast("date")))
+
+
+def plan_rooms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A free room for every line still waiting for one, without double-booking."""
+    t = HotelTables(spark, base_dir)
+    return room_plan.plan_rooms(availability.unassigned_lines(t.booking_lines, t.bookings, t.assignments), t.rooms, _stays(t))
 
 
 def overlapping_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
