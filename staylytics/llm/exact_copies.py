@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from staylytics.llm.store import bound_batches, stored
+from staylytics.llm.store import bound_batches
+from staylytics.sources.sinks import stored
 
 OPENING_BYTES = 32  # of each text in the sort key; splitters stay small however long the texts are
 

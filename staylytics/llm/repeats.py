@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.llm import hashed_words
-from staylytics.llm.store import bound_batches, stored
+from staylytics.llm.store import bound_batches
+from staylytics.sources.sinks import stored
 
 GRAM = 32
 GROUP_ROWS = 4096

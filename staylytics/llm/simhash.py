@@ -29,8 +29,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylytics.llm.graph import components
-from staylytics.llm.store import bound_batches, stored
+from staylytics.llm.store import bound_batches
+from staylytics.operators.components import components
+from staylytics.sources.sinks import stored
 
 BITS = 64
 SEED = 42

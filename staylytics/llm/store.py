@@ -1,4 +1,4 @@
-"""Reading tables, writing intermediate ones to the shared folder, and taking texts from Arrow columns."""
+"""Reading tables and taking texts from Arrow columns."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from staylytics.session import new_run_dir
-
-
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -17,16 +14,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in a fresh shared folder and read back.
-
-    Executors that are lost later cost nothing: every reader starts from the files.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bound_batches(spark: SparkSession) -> None:
     """Let Python workers take a thousand rows at a time, unless the session says otherwise: texts can be long."""
     if spark.conf.get(_BATCH_ROWS, None) is None:
