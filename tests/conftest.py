@@ -23,7 +23,7 @@ def spark():
     session = build_session("local[4]", "staylytics-tests", **conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="staylytics-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="staylytics-ckpt-"))
     yield session
     session.stop()
 
