@@ -237,6 +237,37 @@ def test_licences_are_found_and_inherited(spark):
         ("z.py", None, None, None), (None, None, None, None), ("d/x.py", None, None, None), ("d/x.py", None, None, None)], key=str)
 
 
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+def test_wrapped_headers_and_licence_files_are_found(mark):
+    header = """Copyright 2020 Somebody
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+    gnu = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version."""
+    short = "Licensed under the\nApache License,\nVersion 2.0."
+    code = "\n".join(f"total_{k} = price_{k} * nights_{k}" for k in range(300))  # made up for the test
+    marked = lambda text: "\n".join(mark + line for line in text.split("\n"))
+    texts = [code + "\n" + marked(t) + "\n" + code for t in (header, gnu.format(2), gnu.format(3), short)]
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "Apache-2.0"]
+    for name, text in licenses.TEMPLATES[len(licenses.NOTICES) + len(licenses.HEADERS):]:
+        names.append(name)
+        texts.append(marked("Copyright (c) 2020, Somebody\nAll rights reserved.\n\n" + text))
+    template, cosine = licenses.TemplateVectors(licenses.TEMPLATES).best([t.encode() for t in [*texts, code, ""]])
+    assert [licenses.TEMPLATES[t][0] if c >= licenses.THRESHOLD else None for t, c in zip(template, cosine)] == [*names, None, None]
+
+
 def test_raking_meets_its_targets_and_keeps_every_row(docs, no_docs, rows):
     tokens = np.array([[60.0, 40.0], [30.0, 70.0]])
     fitted = mixing.rake(tokens, [np.array([0.5, 0.5]), np.array([0.4, 0.6])], 100)
