@@ -8,8 +8,8 @@ proportional fitting scales these cells to each marginal's target in turn until
 above what a cell holds.  A cell's fitted share of its tokens is the probability with which each of
 its documents is drawn, by a hash, so a rerun draws the same ones.
 
-Sources and languages beyond the ``MAX_CLASSES`` with most tokens, and null ones, count as one class
-each.  That keeps the fitted table small at any size of corpus; all documents take part.  Null texts
+Every source and language is a class of its own, and null is one too.  Up to ``CELLS_AT_ONCE`` cells are fitted in
+memory; more stay a DataFrame, whose marginals Spark sums and joins in every round.  Null texts
 count as empty; documents without tokens are drawn like others of their cell.
 """
 
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 
 from staylytics.llm import hashed_words
 from staylytics.llm.store import bound_batches, text_chunks
+from staylytics.operators.ordering import small
+from staylytics.sources.sinks import stored
 
 TOPICS = 8
 TOPIC_SAMPLE_ROWS = 4000
-MAX_CLASSES = {"source": 200, "lang": 50}
+CELLS_AT_ONCE = 200_000
+AXES = {"source": "string", "lang": "string", "topic": "int"}
 _DIMENSIONS = 256
 
 
@@ -77,32 +80,63 @@ def topic_of(centres: np.ndarray) -> Callable[[str], Column]:
     return assign
 
 
-def flattened(shares: np.ndarray, power: float) -> np.ndarray:
-    """Shares raised to a power below one, which lifts small classes and lowers large ones."""
-    raised = np.where(shares > 0, np.maximum(shares, 1e-300) ** power, 0)
-    return raised / max(raised.sum(), 1e-300)
-
-
-def rake(tokens: np.ndarray, targets: list[np.ndarray], total: float, rounds: int = 200, tolerance: float = 1e-6) -> np.ndarray:
+def rake(tokens: np.ndarray, targets: list[np.ndarray], total: float, classes: list[np.ndarray] | None = None, rounds: int = 200, tolerance: float = 1e-6) -> np.ndarray:
     """Cell weights whose marginals are ``targets`` times ``total`` and that stay within ``tokens``.
 
+    ``tokens`` has an axis for each target, or is a list of cells whose ``classes`` on each axis are given.
     Where a class holds too little for its target, all it has is taken.
     """
-    weights = tokens * (total / max(tokens.sum(), 1))
+    classes = np.indices(tokens.shape).reshape(tokens.ndim, -1) if classes is None else classes
+    held = tokens.ravel()
+    weights = held * (total / max(held.sum(), 1))
     for _ in range(rounds):
         before = weights
-        for axis, target in enumerate(targets):
-            others = tuple(a for a in range(tokens.ndim) if a != axis)
-            now = weights.sum(axis=others, keepdims=True)
-            wanted = (target * total).reshape([-1 if a == axis else 1 for a in range(tokens.ndim)])
-            weights = np.minimum(weights * np.where(now > 0, wanted / np.maximum(now, 1e-300), 0), tokens)
+        for target, of in zip(targets, classes):
+            now = np.bincount(of, weights, len(target))
+            weights = np.minimum(weights * np.where(now > 0, target * total / np.maximum(now, 1e-300), 0)[of], held)
         if np.abs(weights - before).max(initial=0) <= tolerance * max(total, 1):
             break
-    return weights
+    return weights.reshape(tokens.shape)
+
+
+def rake_table(cells: DataFrame, total: float, rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """``cells`` with the column weight, fitted like ``rake`` does, for any number of cells.
+
+    ``cells`` has tokens, the classes and each class's target share as ``source_aim`` and so on.
+    """
+    held = cells.agg(F.sum("tokens")).first()[0] or 0
+    cells = cells.withColumn("weight", F.col("tokens") * F.lit(total / max(held, 1)))
+    for _ in range(rounds):
+        cells = cells.withColumn("before", F.col("weight"))
+        for axis in AXES:
+            now = cells.groupBy(F.col(axis).alias("class")).agg(F.sum("weight").alias("now"))
+            scaled = F.when(F.col("now") > 0, F.col("weight") * F.col(f"{axis}_aim") * F.lit(total) / F.col("now")).otherwise(0.0)
+            cells = cells.join(now, F.col(axis).eqNullSafe(F.col("class"))).withColumn("weight", F.least(scaled, F.col("tokens").cast("double"))).drop("class", "now")
+        cells = stored(cells, "raked-cells")
+        if (cells.agg(F.max(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0) <= tolerance * max(total, 1):
+            break
+        cells = cells.drop("before")
+    return cells
+
+
+def with_aims(cells: DataFrame, powers: dict[str, float], targets: dict[str, dict]) -> DataFrame:
+    """``cells`` with the target share of each of their classes: the given one, or the present one flattened.
+
+    A power below one lifts small classes and lowers large ones.
+    """
+    for axis, kind in AXES.items():
+        if targets.get(axis):
+            given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in targets[axis].items()], f"class {kind}, aim double")
+        else:
+            raised = cells.groupBy(F.col(axis).alias("class")).agg(F.pow(F.sum("tokens").cast("double"), F.lit(powers.get(axis, 1.0))).alias("raised"))
+            raised = raised.join(F.broadcast(raised.agg(F.sum("raised").alias("all"))))
+            given = raised.select("class", F.when(F.col("all") > 0, F.col("raised") / F.col("all")).otherwise(0.0).alias("aim"))
+        cells = cells.join(given, F.col(axis).eqNullSafe(F.col("class")), "left").withColumn(f"{axis}_aim", F.coalesce("aim", F.lit(0.0))).drop("class", "aim")
+    return cells
 
 
 def mixed_sample(docs: DataFrame, share: float, powers: dict[str, float], targets: dict[str, dict] | None = None,
-                 id_col: str = "doc_id", text_col: str = "text", seed: int = 7) -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", seed: int = 7, cells_at_once: int = CELLS_AT_ONCE) -> DataFrame:
     """``docs`` as struct ``row`` with topic, tokens, probability and whether the document is drawn.
 
     ``share`` is the part of all tokens to draw.  Targets are shares per class of ``source``, ``lang`` or ``topic`` where
@@ -111,28 +145,23 @@ def mixed_sample(docs: DataFrame, share: float, powers: dict[str, float], target
     topic = topic_of(learn_topics(docs, id_col, text_col))
     rows = docs.select(F.struct(*docs.columns).alias("row"), topic(text_col).alias("of"))
     rows = rows.select("row", F.col("row.source").alias("source"), F.col("row.lang").alias("lang"), "of.topic", "of.tokens")
-    for name, most in MAX_CLASSES.items():
-        largest = docs.groupBy(name).agg(F.sum(F.length(text_col)).alias("n")).where(F.col(name).isNotNull())
-        names = [r[0] for r in largest.orderBy(F.desc_nulls_last("n"), name).limit(most).collect()]
-        rows = rows.withColumn(name, F.when(F.col(name).isin(names), F.col(name)))
-    axes = ["source", "lang", "topic"]
-    cells = rows.groupBy(*axes).agg(F.sum("tokens").alias("tokens")).toPandas()
-    if cells.empty:
-        return rows.select("row", "topic", "tokens", F.lit(0.0).alias("probability"), F.lit(False).alias("drawn"))
-    classes = [list(dict.fromkeys(None if v != v else v for v in cells[a])) for a in axes]
-    at = tuple(np.array([c.index(None if v != v else v) for v in cells[a]]) for a, c in zip(axes, classes))
-    tokens = np.zeros([len(c) for c in classes])
-    tokens[at] = cells["tokens"]
-    aims = []
-    for axis, (name, values) in enumerate(zip(axes, classes)):
-        present = tokens.sum(axis=tuple(a for a in range(3) if a != axis)) / max(tokens.sum(), 1)
-        given = (targets or {}).get(name)
-        aims.append(np.array([given.get(v, 0.0) for v in values]) if given else flattened(present, powers.get(name, 1.0)))
-    fitted = rake(tokens, aims, share * tokens.sum())
-    cells["probability"] = np.where(tokens[at] > 0, fitted[at] / np.maximum(tokens[at], 1), share)
-    table = docs.sparkSession.createDataFrame(
-        [(*(None if v != v else v for v in r[:2]), int(r[2]), float(r[4])) for r in cells.itertuples(index=False)],
-        "to_source string, to_lang string, to_topic int, probability double")
+    cells = stored(rows.groupBy(*AXES).agg(F.sum("tokens").alias("tokens")), "token-cells")
+    cells = stored(with_aims(cells, powers, targets or {}), "cells-with-aims")
+    total = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    if cells.count() <= cells_at_once:
+        found = cells.orderBy(*AXES).toPandas()
+        classes, aims = [], []
+        for axis in AXES:
+            of, names = found[axis].factorize(use_na_sentinel=False)
+            classes.append(of)
+            aims.append(np.zeros(len(names)))
+            aims[-1][of] = found[f"{axis}_aim"]
+        weights = rake(found["tokens"].to_numpy(float), aims, total, classes)
+        kept = [(*(None if v != v else v for v in key), int(t), int(n), float(w)) for *key, t, n, w in zip(found["source"], found["lang"], found["topic"], found["tokens"], weights)]
+        fitted = docs.sparkSession.createDataFrame(kept, "source string, lang string, topic int, tokens long, weight double")
+    else:
+        fitted = rake_table(cells, total)
+    fitted = fitted.select(*[F.col(a).alias(f"to_{a}") for a in AXES], F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(share).alias("probability"))
     same = F.col("source").eqNullSafe(F.col("to_source")) & F.col("lang").eqNullSafe(F.col("to_lang")) & (F.col("topic") == F.col("to_topic"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), f"row.{id_col}", f"row.{text_col}"), 11) / F.lit(float(1 << 53))
-    return rows.join(F.broadcast(table), same).select("row", "topic", "tokens", "probability", (draw < F.col("probability")).alias("drawn"))
+    return rows.join(small(fitted), same).select("row", "topic", "tokens", "probability", (draw < F.col("probability")).alias("drawn"))

@@ -277,6 +277,17 @@ def test_raking_meets_its_targets_and_keeps_every_row(docs, no_docs, rows):
     assert out.select("row.*").columns == docs.columns and mixing.mixed_sample(no_docs, 0.5, {}).count() == 0
 
 
+@pytest.mark.parametrize("cells_at_once", [0, 200_000])
+def test_every_source_meets_its_own_target(spark, cells_at_once):
+    texts = [(k, "some words here " * 5, "en", f"host{k % 300}") for k in range(900)] + [(900 + k, "some words here " * 5, "en", None) for k in range(9)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    aims = {"host299": 0.002, "host7": 0.001, None: 0.003} | {f"host{k}": 0.994 / 298 for k in range(299) if k != 7}
+    out = mixing.mixed_sample(docs, 0.3, {}, {"source": aims}, cells_at_once=cells_at_once)
+    got = {r.source: r.n for r in out.groupBy("row.source").agg(F.sum(F.col("tokens") * F.col("probability")).alias("n")).collect()}
+    total = 0.3 * 909 * 15
+    assert got == pytest.approx({s: a * total for s, a in aims.items()}, rel=1e-3)
+
+
 def test_checksum_of_ids_is_little_endian(spark):
     ids = np.array([1, 500, 70000], "<u4").tobytes()
     assert spark.createDataFrame([(bytearray(ids),)], "b binary").select(F.crc32("b")).first()[0] == zlib.crc32(ids)
