@@ -1,7 +1,7 @@
 """Sampling documents so that sources, languages and topics reach target shares of the tokens.
 
-*Topics* are clusters of word use: spherical k-means over hashed word counts, learned from a bounded
-sample and then assigned to every document.
+*Topics* are clusters of word use: spherical k-means over the hashed word counts of all documents.  Only
+the starting centres come from a sample.
 
 *Raking.*  The tokens of all documents are summed by source, language and topic.  Iterative
 proportional fitting scales these cells to each marginal's target in turn until all are met, never
@@ -28,7 +28,8 @@ from staylytics.operators.ordering import small
 from staylytics.sources.sinks import stored
 
 TOPICS = 8
-TOPIC_SAMPLE_ROWS = 4000
+START_ROWS = 4000  # from which the starting centres of topics are chosen
+TOPIC_ROUNDS = 20
 CELLS_AT_ONCE = 200_000
 AXES = {"source": "string", "lang": "string", "topic": "int"}
 _DIMENSIONS = 256
@@ -53,18 +54,39 @@ def _centres(rows: np.ndarray, k: int) -> np.ndarray:
     return centres
 
 
-def learn_topics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", topics: int = TOPICS, sample_rows: int = TOPIC_SAMPLE_ROWS) -> np.ndarray:
-    """Topic centres from about ``sample_rows`` documents chosen by a hash of the identifier."""
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [_word_use(chunk)[0] for b in batches for chunk in text_chunks(b.column("text"))]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(_centres(np.concatenate(rows), topics).tolist())], ["centre"])
+def learn_topics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", topics: int = TOPICS, start_rows: int = START_ROWS) -> np.ndarray:
+    """Topic centres of all documents; the rounds start from those of ``start_rows`` documents chosen by a hash of the identifier."""
+    @F.arrow_udf("binary")
+    def word_use(texts: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for chunk in text_chunks(texts) for row in _word_use(chunk)[0].astype(np.float32)], pa.binary())
+
+    def vectors(column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, _DIMENSIONS)
 
     bound_batches(docs.sparkSession)
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    some = docs.where(F.col(text_col) != "").where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = some.select(F.col(text_col).alias("text")).repartition(1).sortWithinPartitions(F.xxhash64("text")).mapInArrow(learn, "centre array<double>").collect()
-    return np.array([r.centre for r in found]) if found else np.zeros((topics, _DIMENSIONS))
+    uses = stored(docs.where(F.col(text_col) != "").select(F.xxhash64(id_col).alias("place"), word_use(text_col).alias("use")), "word-use")
+    start = uses.orderBy("place", "use").limit(start_rows).select("use").toArrow()["use"]
+    if not len(start):
+        return np.zeros((topics, _DIMENSIONS))
+    centres = _centres(vectors(start).astype(float), topics)
+    for _ in range(TOPIC_ROUNDS):
+        def add_up(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((topics, _DIMENSIONS))
+            for batch in batches:
+                rows = vectors(batch.column("use"))
+                sums += np.eye(topics)[np.argmax(rows @ centres.T, axis=1)].T @ rows
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["cell", "amount"])
+
+        # rounded, so that the order in which Spark adds does not show
+        found = uses.select("use").mapInArrow(add_up, "cell long, amount double").groupBy("cell").agg(F.round(F.sum("amount"), 6).alias("amount")).toPandas()
+        sums = np.zeros(topics * _DIMENSIONS)
+        sums[found["cell"]] = found["amount"]
+        sums = sums.reshape(topics, _DIMENSIONS)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        before, centres = centres, np.where(length > 0, sums / np.maximum(length, 1e-9), centres)
+        if np.abs(centres - before).max() < 1e-6:
+            break
+    return centres
 
 
 def topic_of(centres: np.ndarray) -> Callable[[str], Column]:

@@ -288,6 +288,17 @@ def test_every_source_meets_its_own_target(spark, cells_at_once):
     assert got == pytest.approx({s: a * total for s, a in aims.items()}, rel=1e-3)
 
 
+def test_topics_are_learned_from_all_documents(spark):
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "xyz"]
+    docs = spark.createDataFrame([(k, " ".join(words[k % 8 * 3:][:3])) for k in range(400)], "doc_id long, text string")
+    centres = mixing.learn_topics(docs, topics=2, start_rows=2)
+    use = mixing._word_use([r.text.encode() for r in docs.collect()])[0]
+    nearest = np.argmax(use @ centres.T, axis=1)
+    for k in range(2):  # each centre is the mean direction of all its documents
+        mean = use[nearest == k].sum(axis=0)
+        assert centres[k] == pytest.approx(mean / np.linalg.norm(mean), abs=1e-4)
+
+
 def test_checksum_of_ids_is_little_endian(spark):
     ids = np.array([1, 500, 70000], "<u4").tobytes()
     assert spark.createDataFrame([(bytearray(ids),)], "b binary").select(F.crc32("b")).first()[0] == zlib.crc32(ids)
