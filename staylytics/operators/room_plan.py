@@ -1,10 +1,13 @@
 """Giving waiting booking lines a room of their type without double-booking.
 
-Rooms of one type are dealt into groups of bounded size.  In each round every line without a room is
+Rooms of one type are dealt into groups of bounded size, and time into periods.  In each round every line without a room is
 tried in one group, earliest arrival first, and takes the first room free for its whole stay; the
 lines that found none move on to the type's next group.  Rooms only fill up, so a line refused by
-every group has no free room left.  A type with very many rooms thus spreads over many tasks, and
-each task holds the stays of a bounded number of rooms.
+every group has no free room left.
+
+A task holds one group's stays in one period and a bounded number of lines; more lines wait for
+the next round.  Lines that cross a period's border are planned after the others, with borders shifted by
+half a period and then with longer periods, until each fits into one.
 """
 
 from __future__ import annotations
@@ -13,13 +16,15 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.operators.ordering import small
 from staylytics.sources.sinks import stored
 
 ROOMS_PER_GROUP = 200
+LINES_AT_ONCE = 50_000
+PERIOD_DAYS = 64
 
 
 class RoomDiary:
@@ -57,7 +62,12 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(placed, columns=["line_id", "room_id", "start", "end"])
 
 
-def plan_rooms(waiting: DataFrame, rooms: DataFrame, stays: DataFrame, rooms_per_group: int = ROOMS_PER_GROUP) -> DataFrame:
+def _period(day: Column, days: int, shift: int) -> Column:
+    return F.floor((F.unix_date(day) + shift) / days)
+
+
+def plan_rooms(waiting: DataFrame, rooms: DataFrame, stays: DataFrame, rooms_per_group: int = ROOMS_PER_GROUP,
+               lines_at_once: int = LINES_AT_ONCE, period_days: int = PERIOD_DAYS) -> DataFrame:
     """A room for each waiting line, or null when every room of its type is taken during its stay.
 
     ``waiting`` has line_id, booking_id, room_type_id, arrival and departure; ``stays`` the spans that
@@ -67,19 +77,32 @@ def plan_rooms(waiting: DataFrame, rooms: DataFrame, stays: DataFrame, rooms_per
     span = [F.col("arrival").alias("start"), F.col("departure").alias("end")]
     grouped = stored(rooms.join(sizes, "room_type_id").select(
         "room_id", "room_type_id", F.pmod(F.xxhash64("room_id"), F.col("groups")).alias("group")), "room-groups")
-    left = stored(waiting.join(sizes, "room_type_id").select("line_id", "room_type_id", *span, "groups"), "waiting-lines")
-    taken, placed, turn = stored(stays.select("room_id", "start", "end"), "blocking-stays"), None, 0
-    while not left.isEmpty():
-        diaries = grouped.join(taken, "room_id", "left").select(
-            "room_type_id", "group", F.lit(False).alias("waits"), F.col("room_id").alias("id"), "start", "end")
-        tried = left.select("room_type_id", F.pmod(F.xxhash64("line_id") + turn, F.col("groups")).alias("group"),
-                            F.lit(True).alias("waits"), F.col("line_id").alias("id"), "start", "end")
-        found = stored(diaries.unionByName(tried).groupBy("room_type_id", "group").applyInPandas(
-            _fill, "line_id long, room_id long, start date, end date"), "planned-rooms")
-        placed = found if placed is None else placed.unionByName(found)
-        taken = taken.unionByName(found.select("room_id", "start", "end"))
-        turn += 1
-        left = stored(left.where(F.col("groups") > turn).join(found, "line_id", "left_anti"), "waiting-lines")
+    first, last = F.least("start", "end"), F.greatest("start", F.date_sub("end", 1))
+    lines = stored(waiting.join(sizes, "room_type_id").select("line_id", "room_type_id", *span, "groups"), "waiting-lines")
+    taken, placed = stored(stays.select("room_id", "start", "end").where("start is not null and end is not null"), "blocking-stays"), None
+    longest = lines.agg(F.max(F.datediff(last, first))).first()[0] or 0
+    periods = [(period_days, 0), (period_days, period_days // 2)]
+    while periods[-1][1] <= longest:  # a stay shorter than half a period fits with one of the two borders
+        days = 2 * periods[-1][0]
+        periods += [(days, 0), (days, days // 2)]
+    fits = [F.when(_period(first, *p) == _period(last, *p), F.lit(k)) for k, p in enumerate(periods)]
+    lines = lines.withColumn("pass", F.coalesce(*fits))
+    for k in sorted(r[0] for r in lines.select("pass").distinct().collect() if r[0] is not None):
+        left = lines.where(F.col("pass") == k).drop("pass").withColumn("tries", F.lit(0)).withColumn("period", _period(first, *periods[k]))
+        while not left.isEmpty():
+            task = ["room_type_id", "group", "period"]
+            tried = left.withColumn("group", F.pmod(F.xxhash64("line_id") + F.col("tries"), F.col("groups")))
+            turn = stored(tried.withColumn("place", F.row_number().over(Window.partitionBy(*task).orderBy("start", "line_id"))), "lines-in-turn")
+            blocked = taken.withColumn("period", F.explode(F.sequence(_period(first, *periods[k]), _period(last, *periods[k]))))
+            diaries = grouped.join(turn.select(*task).distinct(), ["room_type_id", "group"]).join(blocked, ["room_id", "period"], "left").select(
+                *task, F.lit(False).alias("waits"), F.col("room_id").alias("id"), "start", "end")
+            now = turn.where(F.col("place") <= lines_at_once).select(*task, F.lit(True).alias("waits"), F.col("line_id").alias("id"), "start", "end")
+            found = stored(diaries.unionByName(now).groupBy(*task).applyInPandas(
+                _fill, "line_id long, room_id long, start date, end date"), "planned-rooms")
+            placed = found if placed is None else placed.unionByName(found)
+            taken = taken.unionByName(found.select("room_id", "start", "end"))
+            tries = F.col("tries") + (F.col("place") <= lines_at_once).cast("int")
+            left = stored(turn.withColumn("tries", tries).where("tries < groups").drop("group", "place").join(found, "line_id", "left_anti"), "waiting-lines")
     out = waiting.select("line_id", "booking_id", "room_type_id", "arrival", "departure")
     if placed is None:
         return out.withColumn("room_id", F.lit(None).cast("bigint"))

@@ -48,6 +48,25 @@ def test_made_up_hotel(spark, rooms_per_group):
     check_plan(plan, rooms, stays)
 
 
+def test_no_task_gets_more_lines_than_it_may_hold(spark, monkeypatch):
+    fill = room_plan._fill
+
+    def bounded(rows):
+        assert rows["waits"].sum() <= 20
+        return fill(rows)
+
+    monkeypatch.setattr(room_plan, "_fill", bounded)
+    day = lambda n: date(2024, 1, 1) + timedelta(n)
+    lines = [(i, i, 0, day(i % 25), day(i % 25 + (30 if i == 7 else 1 + i % 4))) for i in range(90)]
+    stays = [(0, day(3), day(9)), (1, day(0), day(20))]
+    plan = room_plan.plan_rooms(
+        spark.createDataFrame(lines, "line_id long, booking_id long, room_type_id long, arrival date, departure date"),
+        spark.createDataFrame([(r, 0) for r in range(5)], "room_id long, room_type_id long"),
+        spark.createDataFrame(stays, "room_id long, start date, end date"), lines_at_once=20, period_days=16).collect()
+    assert len(plan) == 90
+    check_plan(plan, dict.fromkeys(range(5), 0), stays)
+
+
 def test_hotel_tables(spark):
     t = HotelTables(spark, data_dir("odd"))
     waiting = availability.unassigned_lines(t.booking_lines, t.bookings, t.assignments)
