@@ -21,7 +21,6 @@ from staylytics.operators.ordering import small
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.8
-MAX_TOKENS = 3  # in a mined rule
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LABEL = "verdict "  # no URL token holds a space
 
@@ -61,7 +60,7 @@ def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confi
     """
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(_LABEL), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(_LABEL)) & (F.size("antecedent") <= MAX_TOKENS))
+    rules = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(_LABEL)))
     return rules.select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(_LABEL) + 1, 99).alias("verdict"), "confidence", "support")
 
 

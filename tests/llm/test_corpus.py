@@ -228,6 +228,14 @@ def test_written_rules_win_and_mined_rules_follow_them(spark):
     assert url_rules.judged(pages.where("false"), rules).count() == 0
 
 
+def test_a_mined_rule_may_need_many_tokens(spark):
+    words = ["red", "green", "blue", "grey"]
+    # only all four words together mean block; any three also occur in allowed addresses
+    baskets = [(words, "block")] * 40 + [([w for w in words if w != gone], "allow") for gone in words for _ in range(40)]
+    found = url_rules.mined_rules(spark.createDataFrame(baskets, "tokens array<string>, verdict string")).where("verdict = 'block'").collect()
+    assert [r.tokens for r in found] == [sorted(words)]
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "some code"), ("a/b/y.py", "code\nLicensed under the Apache License, Version 2.0."),
              ("z.py", None), (None, ""), ("d/x.py", "license"), ("d/x.py", "license")]
