@@ -86,8 +86,8 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     languages = sorted(counts)
     if not languages:
         return Model([], np.zeros((BUCKETS, 0)), np.zeros((len(SCRIPTS), 0), bool))
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1.0, sample_rows / n) * 1_000_000))])
-    some = usable.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share[F.col(lang_col)])
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_rows / n))])
+    some = usable.where(F.shiftrightunsigned(F.xxhash64(id_col), 11) / F.lit(float(1 << 53)) < share[F.col(lang_col)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, scripts = np.zeros((len(languages), BUCKETS)), np.zeros((len(languages), len(SCRIPTS)))

@@ -186,6 +186,11 @@ def test_languages_and_their_spans(spark, docs, no_docs):
     assert docs.where(language.identifier(language.learn(no_docs))("text")["lang"] == "und").count() == docs.count()
 
 
+def test_a_very_common_language_is_still_learned(spark):
+    many = spark.range(3_000_000).select(F.col("id").alias("doc_id"), F.lit("the thing that was there").alias("text"), F.lit("en").alias("lang"))
+    assert language.learn(many, sample_rows=2.9).uses.any()
+
+
 def test_best_path_equals_trying_every_path():
     rng = np.random.default_rng(2)
     score, text = rng.normal(size=(9, 3)), np.array([0, 0, 0, 0, 0, 2, 2, 2, 2])
