@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import exact_copies, language, mixing, nearest, packing, quality, repeats, simhash, url_rules
+from staylytics.llm import exact_copies, language, lexical_search, mixing, nearest, packing, quality, repeats, simhash, token_alignment, url_rules
 from staylytics.llm.store import table
 
 QUALITY_THRESHOLD = 0.3
@@ -85,3 +85,15 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def vocabulary_file(vocabulary_dir: str | None = None) -> str:
     """The vocabulary used for packing, in the given folder or in the one ``TOKENIZER_DIR`` names."""
     return os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def searched_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), k=10)
+
+
+def aligned_documents(spark: SparkSession, base_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary align in every document."""
+    folder = vocabulary_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.alignment(
+        table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))

@@ -18,36 +18,10 @@ from staylytics.llm import exact_copies, language, licenses, mixing, nearest, pa
 from staylytics.llm.word_tokens import WordEncoder
 from staylytics.operators.components import components
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score int, row string, id string, digest string"
-VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-
-
-def made_up_texts() -> list[tuple[int | None, str | None]]:
-    r = random.Random(3)
-    word = lambda: "".join(r.choice(["an", "the", "re", "on", "is", "qu", "é"]) for _ in range(r.randint(1, 4)))
-    prose = lambda n: " ".join(word() + r.choice(["", "", "", ",", "."]) for _ in range(n))
-    texts = [prose(r.randint(1, 150)) for _ in range(40)]
-    passage = prose(120)
-    texts += [prose(30) + passage + prose(20), passage, "x " + passage + " y", passage[:-1] + "!"]
-    texts += [texts[0], texts[0].upper(), texts[1] + " more", "", "", None, None, "   \n\t", "日本語。テスト", "a" * 2000, prose(9000)]
-    rows: list[tuple[int | None, str | None]] = list(enumerate(texts))
-    return [*rows, rows[3], rows[3], (None, texts[2]), (None, "no id")]
-
-
-@pytest.fixture(scope="module")
-def rows():
-    return made_up_texts()
-
-
-@pytest.fixture(scope="module")
-def docs(spark, rows):
-    data = [(i, t, [None, "en", "fr"][k % 3], [None, "a", "b"][k % 3], None, 1, "r", "i", "d") for k, (i, t) in enumerate(rows)]
-    return spark.createDataFrame(data, SCHEMA).repartition(5)
-
 
 @pytest.fixture(scope="module")
-def no_docs(docs):
-    return docs.where("false")
+def vocabulary():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def lowered(text: str | None) -> bytes:
@@ -127,8 +101,8 @@ def test_repeated_strings_equal_brute_force(docs, no_docs, rows):
     assert repeats.without_repeats(no_docs).count() == 0
 
 
-def test_words_encoded_apart_give_the_ids_of_whole_texts():
-    encode = WordEncoder(open(VOCABULARY, encoding="utf-8").read())
+def test_words_encoded_apart_give_the_ids_of_whole_texts(vocabulary):
+    encode = WordEncoder(open(vocabulary, encoding="utf-8").read())
     draw = random.Random(5)
     pieces = [*"aabcstreml'''123,.|<>()!-_ \n\t\r\u00a0éàÀ×÷ßΣσİı中ж😀½=", "\u0301", "<|endoftext|>", "'s", "'LL"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 40))) for _ in range(3000)]  # made up for the test
@@ -137,10 +111,10 @@ def test_words_encoded_apart_give_the_ids_of_whole_texts():
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
-def test_packed_pieces_rebuild_every_document(docs, no_docs, rows):
-    tokenizer = Tokenizer.from_file(VOCABULARY)
+def test_packed_pieces_rebuild_every_document(docs, no_docs, rows, vocabulary):
+    tokenizer = Tokenizer.from_file(vocabulary)
     expected = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes() for _, t in rows]
-    pieces = packing.pack(docs, VOCABULARY, end_id=2, capacity=512).collect()
+    pieces = packing.pack(docs, vocabulary, end_id=2, capacity=512).collect()
     lengths, rebuilt, part = defaultdict(int), [], b""
     for p in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])):
         assert p["offset"] == lengths[p["sequence_id"]] and p["length"] * 4 == len(p["ids"]) and p["start"] * 4 == len(part)
@@ -150,7 +124,7 @@ def test_packed_pieces_rebuild_every_document(docs, no_docs, rows):
             rebuilt, part = [*rebuilt, part], b""
     assert sorted(rebuilt) == sorted(expected) and max(lengths.values()) <= 512
     assert sum(512 - n for n in lengths.values() if n & (n - 1)) < 0.05 * sum(lengths.values())
-    assert packing.pack(no_docs, VOCABULARY, end_id=2).count() == 0
+    assert packing.pack(no_docs, vocabulary, end_id=2).count() == 0
 
 
 def test_cuts_cost_no_more_than_any_other_choice():
