@@ -5,7 +5,9 @@ the starting centres come from a sample.
 
 *Raking.*  The tokens of all documents are summed by source, language and topic.  Iterative
 proportional fitting scales these cells to each marginal's target in turn until all are met, never
-above what a cell holds.  A cell's fitted share of its tokens is the probability with which each of
+above what a cell holds.  Topics follow languages closely, so unless topics are given targets of their own, each
+language's share is divided among its topics and the two never contradict each other.  ``class_shares`` says
+what each class was to get and gets, and which classes hold too little for their target.  A cell's fitted share of its tokens is the probability with which each of
 its documents is drawn, by a hash, so a rerun draws the same ones.
 
 Every source and language is a class of its own, and null is one too.  Up to ``CELLS_AT_ONCE`` cells are fitted in
@@ -19,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.llm import hashed_words
@@ -31,7 +33,8 @@ TOPICS = 8
 START_ROWS = 4000  # from which the starting centres of topics are chosen
 TOPIC_ROUNDS = 20
 CELLS_AT_ONCE = 200_000
-AXES = {"source": "string", "lang": "string", "topic": "int"}
+CELL = {"source": pa.string(), "lang": pa.string(), "topic": pa.int32()}
+AXES = ["source", "lang", "theme"]  # a theme is a topic, or a topic within a language
 _DIMENSIONS = 256
 
 
@@ -141,49 +144,84 @@ def rake_table(cells: DataFrame, total: float, rounds: int = 200, tolerance: flo
     return cells
 
 
-def with_aims(cells: DataFrame, powers: dict[str, float], targets: dict[str, dict]) -> DataFrame:
-    """``cells`` with the target share of each of their classes: the given one, or the present one flattened.
+def flattened_shares(classes: DataFrame, power: float, total: float) -> DataFrame:
+    """``class`` and ``aim``: the share of ``whole`` that each class is to get of the others in its ``scope``.
 
-    A power below one lifts small classes and lowers large ones.
+    Shares follow the ``held`` tokens to the ``power``, one times another factor for each scope, but no class is to get more than it
+    holds: what is beyond goes to the others.  Classes of one size share a row while the factor is found.
     """
-    for axis, kind in AXES.items():
-        if targets.get(axis):
-            given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in targets[axis].items()], f"class {kind}, aim double")
+    classes = classes.where("held > 0").withColumns({"raised": F.pow(F.col("held").cast("double"), F.lit(power)), "limit": F.col("held") / F.lit(total)})
+    sizes = classes.groupBy("scope", "whole", "held").agg(F.sum("raised").alias("raised"), F.sum("limit").alias("limit"))
+    order = Window.partitionBy("scope").orderBy(F.col("limit") / F.col("raised"), "held")  # the first to reach their limits
+    before = F.coalesce(F.sum("limit").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    factor = (F.col("whole") - before) / F.sum("raised").over(order.rowsBetween(0, Window.unboundedFollowing))
+    factors = sizes.select(F.col("scope").alias("of"), factor.alias("factor")).groupBy("of").agg(F.max("factor").alias("factor"))
+    return classes.join(factors, F.col("scope").eqNullSafe(F.col("of"))).select("class", F.least("limit", F.col("factor") * F.col("raised")).alias("aim"))
+
+
+def with_aims(cells: DataFrame, powers: dict[str, float], targets: dict[str, dict], total: float) -> DataFrame:
+    """``cells`` with their theme and the target share of each of their classes: the given one, or the present one flattened.
+
+    A power below one lifts small classes and lowers large ones.  ``total`` is the number of tokens to draw.
+    """
+    theme = lambda lang, topic: F.to_json(F.struct(lang.alias("lang"), topic.alias("topic")))
+    no_lang = F.lit(None).cast("string")
+    cells = cells.withColumn("theme", theme(no_lang if targets.get("topic") else F.col("lang"), F.col("topic")))
+    for axis, (name, kind) in zip(AXES, CELL.items()):
+        if targets.get(name):
+            aims = cells.sparkSession.createDataFrame(pa.table({"class": pa.array(targets[name], kind), "aim": pa.array(targets[name].values(), pa.float64())}))
+            if name == "topic":
+                aims = aims.withColumn("class", theme(no_lang, F.col("class")))
         else:
-            raised = cells.groupBy(F.col(axis).alias("class")).agg(F.pow(F.sum("tokens").cast("double"), F.lit(powers.get(axis, 1.0))).alias("raised"))
-            raised = raised.join(F.broadcast(raised.agg(F.sum("raised").alias("all"))))
-            given = raised.select("class", F.when(F.col("all") > 0, F.col("raised") / F.col("all")).otherwise(0.0).alias("aim"))
-        cells = cells.join(given, F.col(axis).eqNullSafe(F.col("class")), "left").withColumn(f"{axis}_aim", F.coalesce("aim", F.lit(0.0))).drop("class", "aim")
+            scope, whole = (F.col("lang"), F.col("lang_aim")) if name == "topic" else (no_lang, F.lit(1.0))
+            aims = cells.groupBy(F.col(axis).alias("class"), scope.alias("scope"), whole.alias("whole")).agg(F.sum("tokens").alias("held"))
+            aims = flattened_shares(aims, powers.get(name, 1.0), total)
+        cells = cells.join(aims, F.col(axis).eqNullSafe(F.col("class")), "left").withColumn(f"{axis}_aim", F.coalesce("aim", F.lit(0.0))).drop("class", "aim")
     return cells
 
 
 def mixed_sample(docs: DataFrame, share: float, powers: dict[str, float], targets: dict[str, dict] | None = None,
                  id_col: str = "doc_id", text_col: str = "text", seed: int = 7, cells_at_once: int = CELLS_AT_ONCE) -> DataFrame:
-    """``docs`` as struct ``row`` with topic, tokens, probability and whether the document is drawn.
+    """``docs`` as struct ``row`` with topic, tokens, probability and whether the document is drawn, and its classes' targets.
 
     ``share`` is the part of all tokens to draw.  Targets are shares per class of ``source``, ``lang`` or ``topic`` where
-    ``targets`` gives them (other classes get nothing), else the present shares flattened by ``powers``.
+    ``targets`` gives them (other classes get nothing), else the present shares flattened by ``powers``, those of topics within each language.
     """
     topic = topic_of(learn_topics(docs, id_col, text_col))
     rows = docs.select(F.struct(*docs.columns).alias("row"), topic(text_col).alias("of"))
     rows = rows.select("row", F.col("row.source").alias("source"), F.col("row.lang").alias("lang"), "of.topic", "of.tokens")
-    cells = stored(rows.groupBy(*AXES).agg(F.sum("tokens").alias("tokens")), "token-cells")
-    cells = stored(with_aims(cells, powers, targets or {}), "cells-with-aims")
+    cells = stored(rows.groupBy(*CELL).agg(F.sum("tokens").alias("tokens")), "token-cells")
     total = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    cells = stored(with_aims(cells, powers, targets or {}, total), "cells-with-aims")
     if cells.count() <= cells_at_once:
-        found = cells.orderBy(*AXES).toPandas()
+        found = cells.orderBy(*CELL).toArrow()
         classes, aims = [], []
         for axis in AXES:
-            of, names = found[axis].factorize(use_na_sentinel=False)
+            of = found[axis].combine_chunks().dictionary_encode("encode").indices.to_numpy()
             classes.append(of)
-            aims.append(np.zeros(len(names)))
+            aims.append(np.zeros(of.max(initial=-1) + 1))
             aims[-1][of] = found[f"{axis}_aim"]
-        weights = rake(found["tokens"].to_numpy(float), aims, total, classes)
-        kept = [(*(None if v != v else v for v in key), int(t), int(n), float(w)) for *key, t, n, w in zip(found["source"], found["lang"], found["topic"], found["tokens"], weights)]
-        fitted = docs.sparkSession.createDataFrame(kept, "source string, lang string, topic int, tokens long, weight double")
+        weights = rake(found["tokens"].to_numpy().astype(float), aims, total, classes)
+        fitted = docs.sparkSession.createDataFrame(found.append_column("weight", pa.array(weights)))
     else:
         fitted = rake_table(cells, total)
-    fitted = fitted.select(*[F.col(a).alias(f"to_{a}") for a in AXES], F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(share).alias("probability"))
+    targets_of = F.struct("source", "lang", "theme", *[f"{a}_aim" for a in AXES], F.lit(total).alias("total")).alias("targets")
+    fitted = fitted.select(*[F.col(c).alias(f"to_{c}") for c in CELL], targets_of, F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(share).alias("probability"))
     same = F.col("source").eqNullSafe(F.col("to_source")) & F.col("lang").eqNullSafe(F.col("to_lang")) & (F.col("topic") == F.col("to_topic"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), f"row.{id_col}", f"row.{text_col}"), 11) / F.lit(float(1 << 53))
-    return rows.join(small(fitted), same).select("row", "topic", "tokens", "probability", (draw < F.col("probability")).alias("drawn"))
+    return rows.join(small(fitted), same).select("row", "topic", "tokens", "probability", (draw < F.col("probability")).alias("drawn"), "targets")
+
+
+def class_shares(sample: DataFrame) -> DataFrame:
+    """For every source, language and topic of a ``mixed_sample``: its target share of the drawn tokens, and what it gets.
+
+    ``fitted`` is the share that the probabilities give, ``drawn`` that of the documents drawn.  ``in_reach`` is false where all
+    tokens of the class together fall short of its target.
+    """
+    of = [F.struct(F.lit(name).alias("axis"), F.col(f"targets.{axis}").alias("class"), F.col(f"targets.{axis}_aim").alias("target")) for axis, name in zip(AXES, CELL)]
+    rows = sample.select(F.explode(F.array(*of)).alias("of"), "tokens", "probability", "drawn", "targets.total")
+    sums = rows.groupBy("of", "total").agg(
+        F.sum("tokens").alias("held"), F.sum(F.col("tokens") * F.col("probability")).alias("fitted"), F.sum(F.when(F.col("drawn"), F.col("tokens"))).alias("drawn"))
+    drawn = F.sum(F.coalesce("drawn", F.lit(0))).over(Window.partitionBy("of.axis"))
+    return sums.select("of.*", (F.col("fitted") / F.col("total")).alias("fitted"), (F.coalesce("drawn", F.lit(0)) / drawn).alias("drawn"),
+                       (F.col("of.target") * F.col("total") <= F.col("held") * (1 + 1e-9)).alias("in_reach"))

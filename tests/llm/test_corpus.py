@@ -275,6 +275,24 @@ def test_every_source_meets_its_own_target(spark, cells_at_once):
     assert got == pytest.approx({s: a * total for s, a in aims.items()}, rel=1e-3)
 
 
+def test_topics_that_follow_languages_do_not_keep_them_from_their_targets(spark):
+    words = {"en": ["the of and", "market price stock"], "fr": ["le la les", "marché prix bourse"], "de": ["der die das"]}
+    sizes = {"en": 1200, "fr": 300, "de": 30}
+    texts = [(f"{words[lang][k % 7 == 0 and len(words[lang]) > 1]} " * 4, lang, f"s{k % 3}") for lang, n in sizes.items() for k in range(n)]
+    docs = spark.createDataFrame([(k, *t) for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    shares = mixing.class_shares(mixing.mixed_sample(docs, 0.8, {"source": 0.85, "lang": 0.85, "topic": 0.85})).collect()
+    assert {r["axis"] for r in shares} == {"source", "lang", "topic"} and all(r["in_reach"] for r in shares)
+    assert all(abs(r["fitted"] - r["target"]) < 0.005 for r in shares)
+    aims = {r["class"]: r["target"] for r in shares if r["axis"] == "lang"}
+    assert aims["en"] < 1200 / 1530 and aims["fr"] > 300 / 1530 and aims["de"] == pytest.approx(30 / 1530 / 0.8)  # all that there is
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    docs = spark.createDataFrame([(k, "some words here", "en" if k else "fr", "a") for k in range(100)], "doc_id long, text string, lang string, source string")
+    shares = mixing.class_shares(mixing.mixed_sample(docs, 0.5, {}, {"lang": {"en": 0.5, "fr": 0.5}})).where("axis = 'lang'").collect()
+    assert {r["class"]: r["in_reach"] for r in shares} == {"en": True, "fr": False}
+
+
 def test_topics_are_learned_from_all_documents(spark):
     words = [f"{a}{b}" for a in "abcdefgh" for b in "xyz"]
     docs = spark.createDataFrame([(k, " ".join(words[k % 8 * 3:][:3])) for k in range(400)], "doc_id long, text string")
