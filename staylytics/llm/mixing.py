@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.llm import hashed_words
-from staylytics.llm.store import bound_batches, text_chunks
+from staylytics.llm.store import bound_batches, give_back_memory, text_chunks
 from staylytics.operators.ordering import small
 from staylytics.sources.sinks import stored
 
@@ -78,6 +78,7 @@ def learn_topics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for batch in batches:
                 rows = vectors(batch.column("use"))
                 sums += np.eye(topics)[np.argmax(rows @ centres.T, axis=1)].T @ rows
+            give_back_memory()
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["cell", "amount"])
 
         # rounded, so that the order in which Spark adds does not show

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from staylytics.llm.store import bound_batches, text_chunks
+from staylytics.llm.store import bound_batches, give_back_memory, text_chunks
 from staylytics.llm.word_tokens import encoder
 
 LONG_SENTENCE, STEP = 32, 16
@@ -122,7 +122,9 @@ def _packer(vocabulary: str, end_id: int, capacity: int) -> Callable[[Iterator[p
                     yield packed(last=False)
         if len(ids):
             yield packed(last=True)
-        words.clear()  # the worker may serve other jobs next
+        ids = np.empty(0, np.uint32)
+        words.clear()
+        give_back_memory()
     return run
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.llm import hashed_words
-from staylytics.llm.store import bound_batches, text_chunks
+from staylytics.llm.store import bound_batches, give_back_memory, text_chunks
 
 BUCKET_BITS = 20
 SAMPLE_ROWS = 8000  # labelled rows to learn from, at most
@@ -90,6 +90,8 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros((1 << BUCKET_BITS) + 1)
         weights[-1] = np.log((share + 1e-9) / (1 - share + 1e-9))
     at = np.flatnonzero(weights)
+    features.clear()
+    give_back_memory()
     yield pa.RecordBatch.from_arrays([pa.array([at], pa.list_(pa.int64())), pa.array([weights[at]], pa.list_(pa.float64()))], ["bucket", "weight"])
 
 

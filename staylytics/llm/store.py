@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,3 +33,11 @@ def text_chunks(column: pa.Array, size: int = 1 << 18) -> Iterator[list[bytes]]:
         room -= len(text)
     if found:
         yield found
+
+
+def give_back_memory() -> None:
+    """Return what a worker has freed to the system, as far as its C library can: workers live on and serve other jobs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
