@@ -1,4 +1,4 @@
-"""Money over time: guest statements, takings at the desk and booking channels.
+"""Money over time: guest statements, what settles what, takings at the desk and booking channels.
 
 Each ``*_SQL`` constant is a DuckDB statement over the raw tables that says what the operator of
 the same name returns.
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.functions.defaults import BOOKING_SOURCES, booking_source_name
+from staylytics.functions.text import norm_status
 from staylytics.operators.billing import INVOICE_SUMMARY_SQL, MONEY, distinct_payments, line_totals
 from staylytics.operators.catalog import with_fallback
-from staylytics.operators.ordering import running, small
+from staylytics.operators.ordering import carried, running, small
 
 
 def guest_statements(invoices: DataFrame, invoice_lines: DataFrame, payments: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -51,6 +52,77 @@ FROM e WINDOW w AS (PARTITION BY customer_id ORDER BY entry_at NULLS FIRST, entr
 """
 
 
+def payment_allocation(statements: DataFrame) -> DataFrame:
+    """Which money settles which claim of each guest, oldest first, from the rows of ``guest_statements``.
+
+    All claims of a guest, one after another, make a line from zero to their sum, and so does the
+    money.  The ends of both cut the line into pieces, and each piece is settled by the money that
+    covers it.  Beyond the end of the money claims are open, beyond the claims money is unspent.  The pieces are found by
+    filling in the next claim and money at each end, so no claim meets more than the money it takes.
+    """
+    claim, money = F.col("amount") > 0, F.col("amount") < 0
+    entries = statements.where("amount <> 0").withColumn("billed", F.greatest("amount", F.lit(0).cast(MONEY)))
+    entries = running(entries, "customer_id", [F.col("position")], "billed")  # its total is that of the claims
+    end = F.when(claim, F.col("total")).otherwise(F.col("total") - F.col("balance"))
+    entries = entries.select("customer_id", "amount", "entry", "entry_id", end.alias("end"))
+    one = F.struct((F.col("end") - F.abs("amount")).alias("begin"), "entry", "entry_id")
+    ends = entries.groupBy("customer_id", "end").agg(F.max(F.when(claim, one)).alias("claim"), F.max(F.when(money, one)).alias("money"))
+    sums = entries.groupBy("customer_id").agg(F.max(F.when(claim, F.col("end"))).alias("claims"), F.max(F.when(money, F.col("end"))).alias("paid"))
+    pieces = carried(ends, "customer_id", [F.desc("end")], ["claim", "money"]).join(sums, "customer_id")
+    begin = F.greatest(F.coalesce("claim.begin", "claims"), F.coalesce("money.begin", "paid"))
+    return pieces.select(
+        "customer_id", F.col("claim.entry").alias("claim_entry"), F.col("claim.entry_id").alias("claim_id"),
+        F.col("money.entry").alias("money_entry"), F.col("money.entry_id").alias("money_id"), (F.col("end") - begin).cast(MONEY).alias("amount"))
+
+
+PAYMENT_ALLOCATION_SQL = f"""
+WITH s AS ({GUEST_STATEMENTS_SQL}),
+c AS (SELECT customer_id, entry, entry_id, amount, SUM(amount) OVER (PARTITION BY customer_id ORDER BY position) AS upto FROM s WHERE amount > 0),
+m AS (SELECT customer_id, entry, entry_id, -amount AS amount, SUM(-amount) OVER (PARTITION BY customer_id ORDER BY position) AS upto
+      FROM s WHERE amount < 0),
+met AS (
+  SELECT c.customer_id, c.entry AS claim_entry, c.entry_id AS claim_id, m.entry AS money_entry, m.entry_id AS money_id,
+         least(c.upto, m.upto) - greatest(c.upto - c.amount, m.upto - m.amount) AS amount
+  FROM c JOIN m ON m.customer_id = c.customer_id AND m.upto > c.upto - c.amount AND c.upto > m.upto - m.amount),
+claims AS (SELECT claim_entry, claim_id, SUM(amount) AS settled FROM met GROUP BY ALL),
+spent AS (SELECT money_entry, money_id, SUM(amount) AS settled FROM met GROUP BY ALL)
+SELECT customer_id, claim_entry, claim_id, money_entry, money_id, CAST(amount AS DECIMAL(18,2)) AS amount FROM (
+  SELECT * FROM met
+  UNION ALL SELECT customer_id, entry, entry_id, NULL, NULL, amount - COALESCE(settled, 0)
+  FROM c LEFT JOIN claims ON claim_entry = entry AND claim_id = entry_id
+  UNION ALL SELECT customer_id, NULL, NULL, entry, entry_id, amount - COALESCE(settled, 0)
+  FROM m LEFT JOIN spent ON money_entry = entry AND money_id = entry_id)
+WHERE amount > 0
+"""
+
+
+def balance_at_checkout(statements: DataFrame, assignments: DataFrame, booking_lines: DataFrame, bookings: DataFrame) -> DataFrame:
+    """What each guest owed at the end of the day of each check-out, from the rows of ``guest_statements``.
+
+    Check-outs are put between the statement's entries by day, and each takes the balance last seen.
+    """
+    left = assignments.where((norm_status(F.col("status")) == "checked_out") & F.col("checked_out_at").isNotNull())
+    left = left.select("assignment_id", "line_id", "checked_out_at").join(booking_lines.select("line_id", "booking_id"), "line_id").join(
+        bookings.select("booking_id", "customer_id"), "booking_id")
+    seen = statements.select("customer_id", F.to_date("entry_at").alias("day"), "position", F.col("balance").alias("owed"))
+    left = left.select("customer_id", F.to_date("checked_out_at").alias("day"), "assignment_id", "checked_out_at")
+    order = [F.col("day").asc_nulls_first(), F.col("assignment_id").asc_nulls_first(), F.col("position")]
+    rows = carried(seen.unionByName(left, allowMissingColumns=True), "customer_id", order, ["owed"])
+    return rows.where("assignment_id IS NOT NULL").select(
+        "assignment_id", "customer_id", "checked_out_at", F.coalesce("owed", F.lit(0)).cast(MONEY).alias("owed"))
+
+
+BALANCE_AT_CHECKOUT_SQL = f"""
+WITH s AS ({GUEST_STATEMENTS_SQL}),
+o AS (SELECT a.assignment_id, b.customer_id, a.checked_out_at
+      FROM assignments a JOIN booking_lines l ON l.line_id = a.line_id JOIN bookings b ON b.booking_id = l.booking_id
+      WHERE replace(lower(trim(a.status)), ' ', '_') = 'checked_out' AND a.checked_out_at IS NOT NULL)
+SELECT o.assignment_id, o.customer_id, o.checked_out_at, COALESCE(arg_max(s.balance, s.position), 0) AS owed
+FROM o LEFT JOIN s ON s.customer_id = o.customer_id AND (s.entry_at IS NULL OR CAST(s.entry_at AS DATE) <= CAST(o.checked_out_at AS DATE))
+GROUP BY ALL
+"""
+
+
 def daily_takings(payments: DataFrame, payment_methods: DataFrame, default_methods: DataFrame) -> DataFrame:
     """Number and sum of distinct payments per day, cashier and method.
 

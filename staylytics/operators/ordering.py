@@ -8,7 +8,8 @@
   the numbering and the per-partition counts see the same partitions, and each row's rank is
   its position inside its partition plus the number of rows in earlier partitions (a table with
   one row per partition, broadcast).
-* ``running`` numbers and totals the rows of each group in order, however large a group is.
+* ``running`` numbers and totals the rows of each group in order, however large a group is, and
+  ``carried`` fills its gaps with the last value before them.
 * ``small`` and ``KeyScope`` broadcast only frames that pass a row-count check; larger ones
   join by shuffle.
 """
@@ -75,6 +76,25 @@ def running(df: DataFrame, key: str, order: list[Column], amount: str) -> DataFr
     }).drop(part, "__n", "__sum")
 
 
+def carried(df: DataFrame, key: str, order: list[Column], columns: list[str]) -> DataFrame:
+    """Each row with null ``columns`` filled from the last earlier row of its ``key`` that has a value.
+
+    ``order`` is a total order within a key.  Rows are spread like those of ``running``: what a key
+    last held in earlier partitions comes from one small row per key and partition.
+    """
+    shared_dir(df.sparkSession)  # ensures the checkpoint folder is configured
+    part, place = "__part", "__place"
+    rows = df.orderBy(key, *order).withColumn(place, F.monotonically_increasing_id()).checkpoint(eager=True)
+    rows = rows.withColumn(part, F.shiftright(place, _LOCAL_BITS))
+    earlier = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(part, key).orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    held = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(place), F.col(c).alias("value"))))
+    before = rows.groupBy(part, key).agg(*[held(c).alias(f"__{c}") for c in columns]).select(
+        part, key, *[F.last(f"__{c}", ignorenulls=True).over(earlier).alias(f"__{c}") for c in columns])
+    local = rows.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in columns}).join(before, [part, key])
+    return local.withColumns({c: F.coalesce(F.col(c), F.col(f"__{c}.value")) for c in columns}).drop(part, place, *[f"__{c}" for c in columns])
+
+
 def small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast-hint ``df`` only when it holds at most ``max_rows`` rows.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylytics.functions.defaults import default_payment_methods
-from staylytics.operators import billing, ledger
+from staylytics.operators import billing, ledger, revenue
 from staylytics.sources.tables import HotelTables
 
 REPORT_YEAR = 2024
@@ -153,3 +153,20 @@ def daily_takings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Money taken per day, cashier and payment method."""
     t = HotelTables(spark, base_dir)
     return ledger.daily_takings(t.payments, t.payment_methods, default_payment_methods(spark))
+
+
+def payment_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which money settles which claim of each guest, what stays open and what is left over."""
+    return ledger.payment_allocation(guest_statements(spark, base_dir))
+
+
+def balance_at_checkout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each guest owed at the end of the day of each check-out."""
+    t = HotelTables(spark, base_dir)
+    return ledger.balance_at_checkout(guest_statements(spark, base_dir), t.assignments, t.booking_lines, t.bookings)
+
+
+def revenue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Room revenue by month, room type and booking source with all subtotals, by the nights that earn it."""
+    t = HotelTables(spark, base_dir)
+    return revenue.revenue_cube(t.invoice_lines, t.assignments, t.booking_lines, t.bookings)

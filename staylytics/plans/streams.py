@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylytics.session import new_run_dir
+from staylytics.streaming.checkout_stream import UnpaidCheckoutSink, start_unpaid_checkout_stream
 from staylytics.streaming.request_stream import RequestIntakeSink, start_request_intake_stream
 from staylytics.streaming.workflow_stream import start_workflow_status_stream, workflow_status_table
 
@@ -33,3 +34,13 @@ def stream_request_intake(spark: SparkSession, base_dir: str, out_dir: str | Non
                                         max_files_per_trigger, file_glob="requests*.parquet")
     query.awaitTermination()
     return RequestIntakeSink(out_dir).counts(spark)
+
+
+def stream_unpaid_checkouts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream workflow events and return the check-outs whose invoice had no payment yet."""
+    out_dir = out_dir or new_run_dir(spark, "stream_unpaid_checkouts")
+    query = start_unpaid_checkout_stream(spark, base_dir, out_dir, checkpoint or f"{out_dir}/_checkpoint",
+                                         max_files_per_trigger, file_glob="workflow_events*.parquet")
+    query.awaitTermination()
+    return UnpaidCheckoutSink(out_dir).findings(spark)

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylytics.session import new_run_dir
 
 COMMIT_MARKER = "_COMMITTED"
+ROWS_PER_TASK = 2_000_000  # written into one partition of a table
 
 
 def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
@@ -80,11 +82,24 @@ def committed_rows(table: DataFrame, run_dirs: list[str], name: str) -> DataFram
     return table
 
 
+def by_partition(df: DataFrame, partition_col: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` dealt out for a write partitioned by ``partition_col``.
+
+    Each partition goes to one task, so it gets one file, or to one task for every ``rows_per_task`` of its rows.  ``df`` is
+    counted for that, so it should be cheap to read.
+    """
+    sizes = df.groupBy(partition_col).count().where(F.col("count") > rows_per_task).collect()
+    tasks = F.lit(1)
+    for value, rows in sizes:
+        tasks = F.when(F.col(partition_col) == value, -(-rows // rows_per_task)).otherwise(tasks)
+    return df.repartition(partition_col, F.pmod(F.xxhash64(*df.columns), tasks)) if sizes else df.repartition(partition_col)
+
+
 def write_batches(df: DataFrame, target: str, partition_col: str = "batch_id") -> None:
     """Write rows into a table partitioned by ``partition_col``, replacing only the partitions
     present in ``df`` (dynamic partition overwrite), so re-running a batch is idempotent and
     never touches other batches.  A large batch is written by several tasks."""
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
+    (by_partition(df, partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
 
 

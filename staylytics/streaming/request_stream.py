@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylytics.sources.schemas import SCHEMAS
-from staylytics.sources.sinks import read_if_written
+from staylytics.sources.sinks import by_partition, read_if_written
 
 STORED_COLUMNS = ["request_id", "batch_id", "requested_at", "user_name", "roles", "command", "payload"]
 COUNT_SCHEMA = "command string, requests bigint, first_at timestamp_ntz, last_at timestamp_ntz, batch_id bigint"
@@ -46,7 +46,7 @@ class RequestIntakeSink:
         if stored is not None:
             fresh = fresh.join(stored.select("batch_id", "request_id"), ["batch_id", "request_id"], "left_anti")
         fresh = fresh.checkpoint(eager=True)
-        fresh.hint("rebalance", "batch_id").write.mode("append").partitionBy("batch_id").parquet(self.requests_path)
+        by_partition(fresh, "batch_id").write.mode("append").partitionBy("batch_id").parquet(self.requests_path)
         counts = (
             self._stored(spark, days)
             .groupBy("batch_id", "command")

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylytics.operators.workflow import latest_per_step, status_from_latest
 from staylytics.sources.schemas import SCHEMAS
-from staylytics.sources.sinks import read_if_written
+from staylytics.sources.sinks import read_if_written, write_batches
 
 # Hash buckets of workflow_id in the sink tables.  A micro-batch rewrites only the buckets its
 # changed workflows fall in, so more buckets mean smaller rewrites for small micro-batches.
@@ -63,12 +63,9 @@ class WorkflowStatusSink:
             "e.payload", "bucket")
         # materialise before overwriting the partitions it was read from
         merged = merged.checkpoint(eager=True)
-        # rows are clustered by bucket before the partitioned write; a large bucket takes several tasks
-        (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.latest_path))
+        write_batches(merged, self.latest_path, "bucket")
         status = status_from_latest(merged.drop("bucket")).withColumn("bucket", _bucket(self.buckets))
-        (status.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.status_path))
+        write_batches(status, self.status_path, "bucket")
 
     def status(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(
