@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -88,5 +89,6 @@ def test_unpaid_checkouts_do_not_depend_on_the_order_of_arrival(spark, scratch):
 
 def test_a_large_partition_is_written_by_several_tasks(spark, spread):
     rows = spark.range(4000).select("id", F.when(F.col("id") < 3000, 0).otherwise(F.col("id") % 5).alias("bucket"))
-    tasks = {r["bucket"]: r["n"] for r in by_partition(rows, "bucket", rows_per_task=500).groupBy("bucket").agg(F.countDistinct(F.spark_partition_id()).alias("n")).collect()}
+    dealt = by_partition(rows, "bucket", rows_per_task=500).withColumn("task", F.spark_partition_id()).select("bucket", "task").distinct().collect()
+    tasks = Counter(r["bucket"] for r in dealt)
     assert tasks[0] > 2 and all(n == 1 for bucket, n in tasks.items() if bucket)
