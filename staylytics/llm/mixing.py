@@ -208,7 +208,7 @@ def mixed_sample(docs: DataFrame, share: float, powers: dict[str, float], target
         fitted = rake_table(cells, total)
     targets_of = F.struct("source", "lang", "theme", *[f"{a}_aim" for a in AXES], F.lit(total).alias("total")).alias("targets")
     fitted = fitted.select(*[F.col(c).alias(f"to_{c}") for c in CELL], targets_of, F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(share).alias("probability"))
-    same = F.col("source").eqNullSafe(F.col("to_source")) & F.col("lang").eqNullSafe(F.col("to_lang")) & (F.col("topic") == F.col("to_topic"))
+    same = F.col("source").eqNullSafe(F.col("to_source")) & F.col("lang").eqNullSafe(F.col("to_lang")) & F.col("topic").eqNullSafe(F.col("to_topic"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), f"row.{id_col}", f"row.{text_col}"), 11) / F.lit(float(1 << 53))
     return rows.join(small(fitted), same).select("row", "topic", "tokens", "probability", (draw < F.col("probability")).alias("drawn"), "targets")
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BATCH_BOUNDS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,9 +16,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Let Python workers take a thousand rows at a time, unless the session says otherwise: texts can be long."""
-    if spark.conf.get(_BATCH_ROWS, None) is None:
-        spark.conf.set(_BATCH_ROWS, "1000")
+    """Let Python workers take a thousand rows or two megabytes at a time, unless the session says otherwise: texts can be long."""
+    for setting, bound in _BATCH_BOUNDS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, bound)
 
 
 def text_chunks(column: pa.Array, size: int = 1 << 18) -> Iterator[list[bytes]]:
