@@ -5,7 +5,11 @@ starts with the rule's; the longest wins.  The URLs decided that way are labels:
 which combinations of URL tokens go with which verdict, and combinations with enough support and
 confidence become rules.  A mined rule is filed under one of its tokens (an inverted index); it fits
 a URL that holds all its tokens, and the most confident one gives the verdict.  Without any, the
-most common verdict among the labels holds (``allow`` if there are none).
+most common verdict among the labels holds (``allow`` if there are none).  Tokens that occur in exactly
+the same labelled URLs, as those of a page template do, would give every subset of theirs as a
+combination; one of them stands for all while rules are mined and matched, which leaves the verdicts as they are.
+
+Repeated rows are judged, and count as labels, once each.  An empty table gives an empty result.
 
 A null URL or one without ``://`` has an empty host and path and is judged like any other.
 Everything runs as DataFrame operations.
@@ -53,6 +57,27 @@ def _tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(named, lambda t: ~t.isin("host:", "word:")))
 
 
+def always_together(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> dict[str, str]:
+    """For frequent tokens that occur in exactly the same rows: each token and the first of its group, which can stand for it.
+
+    Rows are compared by sums of two 64-bit hashes over the rows that hold a token.  Only tokens with enough support are looked at,
+    so there are at most as many as a URL has tokens on average, divided by the support.
+    """
+    held = labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b"))
+    total = lambda c: F.sum(F.col(c).cast("decimal(20,0)")).alias(c)
+    tokens = held.groupBy("token").agg(F.count("*").alias("rows"), total("a"), total("b")).where(F.col("rows") >= min_support * labelled.count())
+    groups = tokens.groupBy("rows", "a", "b").agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
+    return {token: group.tokens[0] for group in groups.toLocalIterator() for token in group.tokens}
+
+
+def _stand_ins(tokens: Column, first_of: dict[str, str]) -> Column:
+    """``tokens`` with one token in place of all that always occur together."""
+    if not first_of:
+        return tokens
+    known = F.map_from_arrays(F.array(*map(F.lit, first_of)), F.array(*map(F.lit, first_of.values())))
+    return F.array_distinct(F.transform(tokens, lambda t: F.coalesce(known[t], t)))
+
+
 def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that imply a verdict: tokens, verdict, confidence, support.
 
@@ -77,6 +102,8 @@ def judged(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url
     common = labelled.groupBy("verdict").count().orderBy(F.desc("count"), "verdict").first()
     if common is None:
         return rows.select(F.col("id").alias(id_col), "host", "path", "rule", F.lit("allow").alias("verdict"))
+    first_of = always_together(labelled)
+    rows, labelled = (df.withColumn("tokens", _stand_ins(F.col("tokens"), first_of)) for df in (rows, labelled))
     found = mined_rules(labelled).cache()
     # frequent tokens number at most the tokens of a URL divided by the support
     known = sorted({t for r in found.select("tokens").toLocalIterator() for t in r.tokens})
