@@ -376,15 +376,18 @@ def stamped_assignment_rows(assignments: DataFrame, outcomes: DataFrame, status:
 def checkout_events(outcomes: DataFrame, workflow_events: DataFrame) -> DataFrame:
     """Check-out events that clear the desk workflow state of each checked-out stay.
 
-    The event goes to every workflow whose assignment step names the stay; its id is the
-    largest event id plus the request id.
+    The event goes to every workflow whose assignment step names the stay.  Its id is the largest event
+    id plus the request id; where a stay is in several workflows, the second and later events of a
+    request take ids beyond those of all requests, so that no two events share one.
     """
     holders = workflow_events.where(F.lower(F.trim(F.col("step"))) == "assignment") \
         .select("workflow_id", "assignment_id").distinct()
     ok = outcomes.where(F.col("outcome") == ACCEPTED).select("request_id", "assignment_id", "invoice_id",
                                                              "checked_out_at")
-    return ok.join(holders, "assignment_id", "inner").select(
-        (next_id(workflow_events, "event_id") + F.col("request_id")).alias("event_id"), "workflow_id",
+    nth = F.row_number().over(Window.partitionBy("request_id").orderBy("workflow_id")) - 1
+    request_ids = next_id(outcomes, "request_id") + 1
+    return ok.join(holders, "assignment_id", "inner").withColumn("_nth", nth).select(
+        (next_id(workflow_events, "event_id") + F.col("request_id") + F.col("_nth") * request_ids).alias("event_id"), "workflow_id",
         F.col("checked_out_at").alias("ts"), F.lit("checkout").alias("step"),
         F.lit(None).cast("bigint").alias("booking_id"), "assignment_id", "invoice_id",
         F.to_json(F.struct(F.col("request_id"))).alias("payload"))

@@ -273,3 +273,13 @@ def test_record_payments_method_rules(spark):
     assert [got[i]["reason"] for i in range(1, 6)] == ["tendered_not_cash", "short_tendered", None,
                                                        "missing_txn_code", "bad_amount"]
     assert got[3]["change"] == D("500.00") and got[3]["payment_id"] == 3
+
+
+def test_every_checkout_event_has_its_own_id(spark):
+    """One stay is held by two workflows, another by one."""
+    events = frame(spark, "workflow_events", [
+        {"event_id": 10 + w, "workflow_id": w, "ts": T0, "step": "assignment", "assignment_id": a} for w, a in [(1, 7), (2, 7), (3, 8)]])
+    ended = spark.createDataFrame([(1, 7, 5, "accepted", T0), (2, 8, 6, "accepted", T0), (3, 9, 6, "rejected", None)],
+                                  "request_id long, assignment_id long, invoice_id long, outcome string, checked_out_at timestamp_ntz")
+    got = {r.workflow_id: r.event_id for r in commands.checkout_events(ended, events).collect()}
+    assert sorted(got) == [1, 2, 3] and len(set(got.values())) == 3 and min(got.values()) > 13
