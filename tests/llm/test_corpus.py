@@ -175,16 +175,20 @@ def test_best_path_equals_trying_every_path():
         assert value(s, language.best_path(score, text, 0.7)[part]) == pytest.approx(max(value(s, p) for p in paths))
 
 
-def test_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("number", ["float", "double"])
+def test_neighbours_equal_brute_force(spark, number):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 20)).round(2)
     vectors[50:60] = vectors[0]  # ties
     data = [(k, v.tolist(), "x") for k, v in enumerate(vectors)]
     data += [(900, None, "x"), (910, [0.0] * 20, "x"), (920, [float("nan")] * 20, "x"), (930, [None] * 20, "x"), (940, [1.0], "x"), (None, [1.0] * 20, "x")]
-    table = spark.createDataFrame(data, "vec_id long, embedding array<double>, score string")
+    table = spark.createDataFrame(data, f"vec_id long, embedding array<{number}>, score string")
+    if number == "float":
+        vectors = vectors.astype("f4").astype(float)
     got = defaultdict(list)
     for r in nearest.nearest_neighbours(table, F.col("vec_id") % 10 == 0, 5, block_rows=64).orderBy("query_id", "rank").collect():
         got[r.query_id].append(r.vec_id)
+        assert r.score == pytest.approx(np.linalg.norm(vectors[r.vec_id] - vectors[r.query_id]), abs=1e-12)
     assert sorted(got) == list(range(0, 300, 10))
     right = 0
     for q, found in got.items():
