@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylytics.sources.schemas import SCHEMAS
 from staylytics.sources.sinks import RunWriter
@@ -17,6 +18,8 @@ HOTEL_TABLES = (
     "invoices", "invoice_lines", "payments", "workflow_events", "requests",
 )
 
+CLEAN = "clean"  # the finding of rows that break no rule
+
 # Parent checks: table -> [(reason, child column, parent table, parent key)]
 PARENT_RULES: dict[str, list[tuple[str, str, str, str]]] = {
     "bookings": [("unknown_customer", "customer_id", "customers", "customer_id")],
@@ -59,14 +62,13 @@ SELECT * FROM invoices WHERE issued_at >= TIMESTAMP '2024-01-01' AND issued_at <
 
 
 def _tagged(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """Distinct rows of ``table`` with their copy count and first failing rule (null if clean).
+    """Distinct rows of ``table`` with their ``finding``: the first failing rule, or ``clean``.
 
-    One aggregation over all columns gives both the distinct rows and how many copies each had.
     Parent keys are the distinct keys read from the raw parent, not its clean rows.
     """
     raw = read_table(spark, base_dir, table)
     cols = raw.columns
-    rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = raw.distinct()
     checks: list[tuple[str, Column]] = []
     for i, (reason, col, parent, key) in enumerate(PARENT_RULES.get(table, [])):
         flag = f"_p{i}"
@@ -78,40 +80,48 @@ def _tagged(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
         checks = rules + checks  # bad dates are reported before an unknown customer
     else:
         checks = checks + rules
-    reason = None
-    for name, cond in checks:
-        cond = F.coalesce(cond, F.lit(False))
-        reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
-    reason = F.lit(None).cast("string") if reason is None else reason
-    return rows.select(*cols, "_copies", reason.alias("_reason"))
+    finding = F.lit(CLEAN)
+    for name, cond in reversed(checks):
+        finding = F.when(cond, F.lit(name)).otherwise(finding)
+    return rows.select(*cols, finding.alias("finding"))
+
+
+def _loaded(writer: RunWriter, table: str) -> DataFrame:
+    """The rows that a load wrote for ``table``, with their finding."""
+    schema = T.StructType([*SCHEMAS[table].fields, T.StructField("finding", T.StringType())])
+    return writer.spark.read.schema(schema).parquet(writer.path(f"tables/{table}"))
+
+
+def clean_table(spark: SparkSession, run_dir: str, table: str) -> DataFrame:
+    """The clean rows of ``table`` as the load into ``run_dir`` wrote them; only their files are read."""
+    return _loaded(RunWriter(spark, run_dir), table).where(F.col("finding") == CLEAN).drop("finding")
 
 
 def load_hotel_tables(spark: SparkSession, base_dir: str, writer: RunWriter) -> DataFrame:
-    """Read every raw table under its schema, drop redelivered copies, quarantine rows breaking
-    the basic rules, and write clean tables plus one quarantine table (table, reason, row JSON).
+    """Read every raw table under its schema, drop redelivered copies, and set rows apart that break the basic rules.
 
+    Each table is written once, partitioned by finding: ``clean_table`` reads the clean rows.  The others,
+    few as a rule, are also gathered in one quarantine table (table, reason, row as JSON).
     Every write replaces its target, so a rerun on the same input writes the same tables.
     Returns per table: rows_read, duplicates_dropped, rows_quarantined, rows_written.
     """
     stats = []
     quarantined = []
     for table in HOTEL_TABLES:
-        staged_path = writer.write(f"_staged/{table}", _tagged(spark, base_dir, table))
-        staged = spark.read.parquet(staged_path)
-        cols = list(SCHEMAS[table].fieldNames())
-        writer.write(f"clean/{table}", staged.where(F.col("_reason").isNull()).select(*cols))
-        quarantined.append(staged.where(F.col("_reason").isNotNull()).select(
-            F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
-            F.to_json(F.struct(*cols)).alias("row_json"), "_copies"))
-        stats.append(staged.agg(
-            F.lit(table).alias("table_name"),
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
-            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicates_dropped"),
-            F.count(F.col("_reason")).cast("bigint").alias("rows_quarantined"),
-            F.count(F.when(F.col("_reason").isNull(), 1)).cast("bigint").alias("rows_written"),
-        ))
-    writer.write("quarantine", reduce(lambda a, b: a.unionByName(b), quarantined).drop("_copies"))
-    writer.write("load_stats", reduce(lambda a, b: a.unionByName(b), stats))
+        writer.write(f"tables/{table}", _tagged(spark, base_dir, table), partition_col="finding")
+        loaded = _loaded(writer, table)
+        cols = SCHEMAS[table].fieldNames()
+        if PARENT_RULES.get(table) or _row_rules(table):
+            quarantined.append(loaded.where(F.col("finding") != CLEAN).select(
+                F.lit(table).alias("table_name"), F.col("finding").alias("reason"), F.to_json(F.struct(*cols)).alias("row_json")))
+        count = lambda df, kept, clean: df.select(F.lit(table).alias("table_name"), F.lit(1 - kept).alias("raw"), F.lit(kept).alias("kept"), clean.alias("clean"))
+        stats += [count(read_table(spark, base_dir, table), 0, F.lit(0)), count(loaded, 1, (F.col("finding") == CLEAN).cast("int"))]
+    writer.write("quarantine", reduce(DataFrame.unionByName, quarantined))
+    sums = reduce(DataFrame.unionByName, stats).groupBy("table_name").agg(*[F.sum(c).alias(c) for c in ("raw", "kept", "clean")])
+    found = spark.createDataFrame([(t,) for t in HOTEL_TABLES], "table_name string").join(sums, "table_name", "left").na.fill(0)
+    writer.write("load_stats", found.select(
+        "table_name", F.col("raw").alias("rows_read"), (F.col("raw") - F.col("kept")).alias("duplicates_dropped"),
+        (F.col("kept") - F.col("clean")).alias("rows_quarantined"), F.col("clean").alias("rows_written")))
     writer.commit()
     return writer.read("load_stats")
 

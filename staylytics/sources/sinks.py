@@ -55,9 +55,9 @@ class RunWriter:
     def path(self, table: str) -> str:
         return f"{self.run_dir}/{table}"
 
-    def write(self, table: str, df: DataFrame) -> str:
-        """Write (or replace) one output table of this run."""
-        df.write.mode("overwrite").parquet(self.path(table))
+    def write(self, table: str, df: DataFrame, partition_col: str | None = None) -> str:
+        """Write (or replace) one output table of this run, in folders by ``partition_col`` if given."""
+        df.write.mode("overwrite").parquet(self.path(table), partitionBy=partition_col)
         self.written.append(table)
         return self.path(table)
 
