@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylytics.operators import audit, billing, customers, search
+from staylytics.operators import activity, audit, billing, customers, search
 from staylytics.session import new_run_dir
-from staylytics.sources.sinks import read_if_written
+from staylytics.sources.sinks import read_if_written, stored
 from staylytics.sources.tables import HotelTables
 
 GUEST_KEYWORD = "kiều"
@@ -77,3 +77,8 @@ def audit_search(spark: SparkSession, base_dir: str, keyword: str = AUDIT_KEYWOR
     """Latest audit entries (capped first) filtered by a keyword pattern."""
     recent = audit.recent_audit(audit.audit_trail(HotelTables(spark, base_dir).requests), limit)
     return search.audit_search(recent, keyword)
+
+
+def guest_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Different guests per period and booking source, from sketches that are kept for later merging."""
+    return activity.guest_reach(stored(activity.guest_sketches(HotelTables(spark, base_dir).bookings), "guest-sketches"))

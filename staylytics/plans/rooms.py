@@ -139,3 +139,9 @@ def occupancy_by_month(spark: SparkSession, base_dir: str, first_month: date = O
     """Occupied room-nights and occupancy per month and room type."""
     t = HotelTables(spark, base_dir)
     return availability.occupancy_by_month(t.rooms, _stays(t), first_month, last_month)
+
+
+def peak_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The busiest spans of each room type."""
+    t = HotelTables(spark, base_dir)
+    return availability.peak_occupancy(_stays(t), t.rooms)
