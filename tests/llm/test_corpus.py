@@ -148,6 +148,23 @@ def test_quality_is_learned_from_made_up_labels(spark, docs, no_docs):
     assert docs.where(quality.scorer(quality.learn(texts.where("false")))("text") == 0.5).count() == docs.count()
 
 
+def test_learning_equals_plain_updates():
+    """Follow-the-regularised-leader, one coordinate at a time."""
+    r, state = random.Random(6), quality.FtrlState()
+    z, n = defaultdict(float), defaultdict(float)
+    def weight(i):
+        return 0 if abs(z[i]) <= state.l1 else -(z[i] - np.copysign(state.l1, z[i])) / ((state.beta + n[i] ** 0.5) / state.alpha + state.l2)
+    for _ in range(300):
+        row, label = {i: r.random() for i in sorted(r.sample(range(12), 4))}, r.randint(0, 1)
+        state.update(np.array(list(row)), np.array(list(row.values())), label)
+        found = {i: weight(i) for i in row}
+        error = 1 / (1 + np.exp(-sum(found[i] * x for i, x in row.items()))) - label
+        for i, x in row.items():
+            z[i] += error * x - ((n[i] + (error * x) ** 2) ** 0.5 - n[i] ** 0.5) / state.alpha * found[i]
+            n[i] += (error * x) ** 2
+    assert state.weights(np.arange(12)) == pytest.approx([weight(i) for i in range(12)])
+
+
 def test_languages_and_their_spans(spark, docs, no_docs):
     en, fr = "the thing that was there with them ", "être où déjà que nous avions très "
     learn_from = spark.createDataFrame([(1, en * 20, "en"), (2, fr * 20, "fr"), (3, en, None), (4, None, "en")], "doc_id long, text string, lang string")
