@@ -57,8 +57,10 @@ class RequestIntakeSink:
          .partitionBy("batch_id").parquet(self.counts_path))
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(COUNT_SCHEMA).parquet(self.counts_path).select(
-            "batch_id", "command", "requests", "first_at", "last_at")
+        """Requests per day and command; empty before the first request."""
+        rows = read_if_written(spark, self.counts_path, COUNT_SCHEMA)
+        rows = spark.createDataFrame([], COUNT_SCHEMA) if rows is None else rows
+        return rows.select("batch_id", "command", "requests", "first_at", "last_at")
 
 
 def start_request_intake_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,

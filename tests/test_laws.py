@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staylytics.operators import availability, billing
 from staylytics.operators.ordering import ranked
 from staylytics.plans import commands as command_jobs
-from staylytics.plans import finance, storage
+from staylytics.plans import finance, storage, streams
 from staylytics.sources.schemas import SCHEMAS
 from staylytics.sources.tables import read_table
 from staylytics.streaming.request_stream import RequestIntakeSink, start_request_intake_stream
@@ -160,6 +160,20 @@ def test_request_stream_counts_each_request_once_across_restart(spark, scratch):
     assert_same(RequestIntakeSink(out).counts(spark).toPandas(), duckdb_over(base).execute(REQUEST_COUNTS_SQL).df())
 
 
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    base = data_dir("odd")
+    for table in ("workflow_events", "requests"):
+        read_table(spark, base, table).repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job, rows in ((streams.stream_request_intake, REQUEST_COUNTS_SQL),):
+        assert_same(job(spark, scratch).toPandas(), duckdb_over(base).execute(rows).df())
+
+
+def test_streams_without_files_give_empty_tables(spark, scratch):
+    for job, table in ((streams.stream_request_intake, "requests"),):
+        os.makedirs(f"{scratch}/{table}.parquet")
+        assert job(spark, scratch).count() == 0
+
+
 def _greedy(rows):
     accepted, last = set(), {}
     for rid, room, arr, dep in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
