@@ -25,8 +25,8 @@ def stream_workflow_status(spark: SparkSession, base_dir: str, out_dir: str | No
                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream workflow events and return the per-workflow status table."""
     out_dir = out_dir or new_run_dir(spark, "stream_workflow_status")
-    query = start_workflow_status_stream(spark, base_dir, out_dir, checkpoint or f"{out_dir}/_checkpoint",
-                                         max_files_per_trigger, file_glob="workflow_events*.parquet")
+    query = start_workflow_status_stream(spark, _files(base_dir, "workflow_events"), out_dir, checkpoint or f"{out_dir}/_checkpoint",
+                                         max_files_per_trigger)
     query.awaitTermination()
     return workflow_status_table(spark, out_dir)
 
@@ -45,7 +45,7 @@ def stream_unpaid_checkouts(spark: SparkSession, base_dir: str, out_dir: str | N
                             checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream workflow events and return the check-outs whose invoice had no payment yet."""
     out_dir = out_dir or new_run_dir(spark, "stream_unpaid_checkouts")
-    query = start_unpaid_checkout_stream(spark, base_dir, out_dir, checkpoint or f"{out_dir}/_checkpoint",
-                                         max_files_per_trigger, file_glob="workflow_events*.parquet")
+    query = start_unpaid_checkout_stream(spark, _files(base_dir, "workflow_events"), out_dir, checkpoint or f"{out_dir}/_checkpoint",
+                                         max_files_per_trigger)
     query.awaitTermination()
     return UnpaidCheckoutSink(out_dir).findings(spark)

@@ -68,9 +68,11 @@ class WorkflowStatusSink:
         write_batches(status, self.status_path, "bucket")
 
     def status(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(
-            "workflow_id bigint, open_step string, gate string, last_ts timestamp_ntz, bucket int"
-        ).parquet(self.status_path).select("workflow_id", "open_step", "gate", "last_ts")
+        """One row per workflow; empty before the first event."""
+        schema = "workflow_id bigint, open_step string, gate string, last_ts timestamp_ntz, bucket int"
+        rows = read_if_written(spark, self.status_path, schema)
+        rows = spark.createDataFrame([], schema) if rows is None else rows
+        return rows.select("workflow_id", "open_step", "gate", "last_ts")
 
 
 def start_workflow_status_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,

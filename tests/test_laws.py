@@ -21,6 +21,7 @@ from staylytics.streaming.workflow_stream import start_workflow_status_stream, w
 from tests.conftest import data_dir
 from tests.helpers import assert_same, duckdb_over
 from staylytics.operators.workflow import WORKFLOW_STATUS_SQL
+from staylytics.streaming.checkout_stream import UNPAID_CHECKOUTS_SQL
 from staylytics.streaming.request_stream import REQUEST_COUNTS_SQL
 
 
@@ -164,12 +165,13 @@ def test_streams_read_tables_stored_as_folders(spark, scratch):
     base = data_dir("odd")
     for table in ("workflow_events", "requests"):
         read_table(spark, base, table).repartition(3).write.parquet(f"{scratch}/{table}.parquet")
-    for job, rows in ((streams.stream_request_intake, REQUEST_COUNTS_SQL),):
+    for job, rows in ((streams.stream_workflow_status, WORKFLOW_STATUS_SQL), (streams.stream_request_intake, REQUEST_COUNTS_SQL),
+                      (streams.stream_unpaid_checkouts, UNPAID_CHECKOUTS_SQL)):
         assert_same(job(spark, scratch).toPandas(), duckdb_over(base).execute(rows).df())
 
 
 def test_streams_without_files_give_empty_tables(spark, scratch):
-    for job, table in ((streams.stream_request_intake, "requests"),):
+    for job, table in ((streams.stream_workflow_status, "workflow_events"), (streams.stream_request_intake, "requests")):
         os.makedirs(f"{scratch}/{table}.parquet")
         assert job(spark, scratch).count() == 0
 
