@@ -67,6 +67,21 @@ def test_no_task_gets_more_lines_than_it_may_hold(spark, monkeypatch):
     check_plan(plan, dict.fromkeys(range(5), 0), stays)
 
 
+def test_rounds_do_not_grow_with_the_number_of_rooms(spark, monkeypatch):
+    written = []
+    stored = room_plan.stored
+    monkeypatch.setattr(room_plan, "stored", lambda df, name: written.append(name) or stored(df, name))
+    day = lambda n: date(2024, 1, 1) + timedelta(n)
+    lines = [(i, i, 0, day(i % 7), day(i % 7 + 1 + i % 3)) for i in range(120)]
+    plan = room_plan.plan_rooms(
+        spark.createDataFrame(lines, "line_id long, booking_id long, room_type_id long, arrival date, departure date"),
+        spark.createDataFrame([(r, 0) for r in range(20)], "room_id long, room_type_id long"),
+        spark.createDataFrame([(3, day(2), day(5))], "room_id long, start date, end date"), rooms_per_group=2).collect()
+    assert any(r["room_id"] is None for r in plan)
+    check_plan(plan, dict.fromkeys(range(20), 0), [(3, day(2), day(5))])
+    assert written.count("planned-rooms") <= 2
+
+
 def test_hotel_tables(spark):
     t = HotelTables(spark, data_dir("odd"))
     waiting = availability.unassigned_lines(t.booking_lines, t.bookings, t.assignments)
