@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staylytics.functions.defaults import DEFAULT_SUGGESTED_PAYMENT, default_price, fallback_price
 from staylytics.functions.parsing import money_text
 from staylytics.functions.text import norm_kind, norm_status
-from staylytics.operators.ordering import ranked, small, top_n
+from staylytics.operators.ordering import by_key, ranked, small, top_n
 
 MONEY = "decimal(18,2)"
 
@@ -38,31 +38,33 @@ def newest_invoice_order() -> list[Column]:
     return [F.col("issued_at").desc_nulls_last(), F.col("invoice_id").desc()]
 
 
-def distinct_lines(invoice_lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Invoice lines with redelivered copies removed, hash-partitioned by invoice_id.
+def distinct_lines(invoice_lines: DataFrame, columns: list[str], invoice_ids: DataFrame | None = None) -> DataFrame:
+    """Invoice lines (of some invoices) with redelivered copies removed, hash-partitioned by invoice_id.
 
     Redelivered copies are identical rows (they agree on (invoice_id, line_no)), so a
     ``distinct`` over the needed columns removes them with a buffer-free hash aggregate.
-    Partitioning by invoice_id once lets the copy removal and any per-invoice aggregate run in
-    the same stage, with one shuffle.
+    Partitioning by invoice_id once lets the choice of invoices, the copy removal and any per-invoice
+    aggregate run in the same stage, with one shuffle.
     """
-    cols = list(dict.fromkeys(["invoice_id", "line_no", *columns]))
-    return invoice_lines.select(*cols).repartition("invoice_id").distinct()
+    return _distinct(invoice_lines, ["invoice_id", "line_no", *columns], invoice_ids)
 
 
-def distinct_payments(payments: DataFrame, columns: list[str]) -> DataFrame:
-    """Payments with redelivered copies removed, hash-partitioned by invoice_id."""
-    cols = list(dict.fromkeys(["invoice_id", "payment_id", *columns]))
-    return payments.select(*cols).repartition("invoice_id").distinct()
+def distinct_payments(payments: DataFrame, columns: list[str], invoice_ids: DataFrame | None = None) -> DataFrame:
+    """Payments (of some invoices) with redelivered copies removed, hash-partitioned by invoice_id."""
+    return _distinct(payments, ["invoice_id", "payment_id", *columns], invoice_ids)
+
+
+def _distinct(table: DataFrame, columns: list[str], invoice_ids: DataFrame | None) -> DataFrame:
+    rows = by_key(table.select(*dict.fromkeys(columns)), "invoice_id")
+    if invoice_ids is not None:
+        rows = rows.join(invoice_ids.distinct(), "invoice_id")  # a semi join would move ahead of the partitioning
+    return rows.distinct()
 
 
 def line_totals(invoice_lines: DataFrame, invoice_ids: DataFrame | None = None) -> DataFrame:
     """Per invoice: room_total and service_total (null when the invoice has no such amount)."""
-    lines = invoice_lines
-    if invoice_ids is not None:
-        lines = lines.join(invoice_ids, "invoice_id", "left_semi")
     kind = norm_kind(F.col("kind"))
-    return distinct_lines(lines, ["kind", "amount"]).groupBy("invoice_id").agg(
+    return distinct_lines(invoice_lines, ["kind", "amount"], invoice_ids).groupBy("invoice_id").agg(
         F.sum(F.when(kind == "room", F.col("amount"))).alias("room_total"),
         F.sum(F.when(kind == "service", F.col("amount"))).alias("service_total"),
     )
@@ -70,10 +72,7 @@ def line_totals(invoice_lines: DataFrame, invoice_ids: DataFrame | None = None)
 
 def paid_totals(payments: DataFrame, invoice_ids: DataFrame | None = None) -> DataFrame:
     """Per invoice: amount_paid over distinct payments and the number of payments."""
-    pays = payments
-    if invoice_ids is not None:
-        pays = pays.join(invoice_ids, "invoice_id", "left_semi")
-    return distinct_payments(pays, ["amount"]).groupBy("invoice_id").agg(
+    return distinct_payments(payments, ["amount"], invoice_ids).groupBy("invoice_id").agg(
         F.sum("amount").alias("amount_paid"), F.count(F.lit(1)).alias("payment_count")
     )
 

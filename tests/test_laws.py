@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import glob
 import os
 import random
@@ -10,7 +11,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from staylytics.operators import availability, billing
+from staylytics.operators import availability, billing, ordering
 from staylytics.operators.ordering import ranked
 from staylytics.plans import commands as command_jobs
 from staylytics.plans import finance, storage, streams
@@ -35,6 +36,15 @@ def test_ranked_numbers_every_row_in_order(spark):
     assert sorted(got["rank"]) == list(range(1, 5001))
 
 
+def test_totals_of_many_lines_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(billing, "by_key", functools.partial(ordering.by_key, rows_at_once=50))
+    lines = spark.range(2000).selectExpr("id % 500 AS invoice_id", "id AS line_no", "'room' AS kind", "cast(1 AS decimal(18,2)) AS amount")
+    some = spark.range(400).selectExpr("id AS invoice_id")
+    totals = billing.line_totals(lines.union(lines), some)
+    assert totals.rdd.getNumPartitions() == 80
+    assert sorted((r["invoice_id"], int(r["room_total"])) for r in totals.collect()) == [(i, 4) for i in range(400)]
+
+
 def test_overlap_pairs_match_brute_force(spark):
     rnd = random.Random(3)
     rows = []
