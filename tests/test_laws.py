@@ -45,6 +45,14 @@ def test_totals_of_many_lines_are_summed_in_tasks_of_bounded_size(spark, monkeyp
     assert sorted((r["invoice_id"], int(r["room_total"])) for r in totals.collect()) == [(i, 4) for i in range(400)]
 
 
+def test_tables_named_by_many_requests_are_looked_up_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "by_key", functools.partial(ordering.by_key, rows_at_once=50), raising=False)
+    scope = ordering.KeyScope(spark.range(0, 1000, 2).selectExpr("id AS booking_id").union(spark.sql("SELECT 2L")), max_rows=10)
+    found = scope.restrict(spark.range(1000).selectExpr("id * 3 AS v", "id AS booking_id"), "booking_id")
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, found.collect())) == [(3 * i, i) for i in range(0, 1000, 2)]
+
+
 def test_overlap_pairs_match_brute_force(spark):
     rnd = random.Random(3)
     rows = []
